@@ -43,21 +43,24 @@ def declared(families: DataFrame) -> DataFrame:
         F.max(F.greatest(F.col("max_versions"), F.lit(1))).alias("max_versions"))
 
 
-def valid_puts(changes: DataFrame, families: DataFrame,
-               columns: list[tuple[str, str]] | None = None) -> DataFrame:
+def column_filter(columns: list[tuple[str, str]]) -> Column:
+    """Cells in any of the ``(family, qualifier)`` pairs."""
+    cond = F.lit(False)
+    for fam, qual in columns:
+        cond = cond | ((F.col("family") == fam) & (F.col("qualifier") == qual))
+    return cond
+
+
+def valid_puts(changes: DataFrame, families: DataFrame, put_filter: Column | None = None) -> DataFrame:
     """Puts with family, qualifier and value to a declared family.
 
-    ``columns`` restricts to given ``(family, qualifier)`` pairs; this is a
-    column restriction that is safe before resolution.
+    ``put_filter`` restricts the puts by column (family or qualifier); such a
+    restriction is safe before resolution because deletes are kept apart.
     """
     puts = changes.where((F.col("op") == "put") & F.col("family").isNotNull()
                          & F.col("qualifier").isNotNull() & F.col("value").isNotNull())
-    if columns:
-        cond = None
-        for fam, qual in columns:
-            c = (F.col("family") == fam) & (F.col("qualifier") == qual)
-            cond = c if cond is None else (cond | c)
-        puts = puts.where(cond)
+    if put_filter is not None:
+        puts = puts.where(put_filter)
     return puts.join(declared(families).select("table_name", "family"),
                      ["table_name", "family"], "left_semi")
 
@@ -77,12 +80,12 @@ def drop_deleted(cells: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def latest_cells(changes: DataFrame, families: DataFrame,
-                 columns: list[tuple[str, str]] | None = None) -> DataFrame:
+                 put_filter: Column | None = None) -> DataFrame:
     """The newest live value of every cell.
 
     ``table_name, row_key, family, qualifier, ts, seq, value``.
     """
-    puts = valid_puts(changes, families, columns)
+    puts = valid_puts(changes, families, put_filter)
     newest = puts.groupBy(*CELL_KEY).agg(F.max(F.struct("ts", "seq", "value")).alias("_w"))
     cells = newest.select(*CELL_KEY, F.col("_w.ts").alias("ts"), F.col("_w.seq").alias("seq"),
                           F.col("_w.value").alias("value"))
@@ -96,7 +99,7 @@ def version_cap(families: DataFrame) -> int:
 
 
 def resolve_versions(changes: DataFrame, families: DataFrame, versions: int | None = None,
-                     columns: list[tuple[str, str]] | None = None) -> DataFrame:
+                     put_filter: Column | None = None) -> DataFrame:
     """Stored versions: per cell the winning puts of its newest N timestamps.
 
     N is the family's ``max_versions`` (and at most ``versions`` if given).
@@ -105,7 +108,7 @@ def resolve_versions(changes: DataFrame, families: DataFrame, versions: int | No
     version 1 for the newest timestamp.
     """
     cap = versions if versions is not None else version_cap(families)
-    puts = valid_puts(changes, families, columns).join(
+    puts = valid_puts(changes, families, put_filter).join(
         declared(families), ["table_name", "family"])
     per_ts = puts.groupBy(*CELL_KEY, "ts").agg(
         F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"),
