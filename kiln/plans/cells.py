@@ -225,7 +225,7 @@ def create_cell_table(spark: SparkSession, root: str, table: str = TEACHER,
     spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{location}' "
               f"TBLPROPERTIES ('families' = '{limits}', 'split_points' = "
               f"'{','.join(b.hex() for b in bounds)}')")
-    spark.sql(f"REFRESH TABLE `{namespace}`.`{name}`")
+    spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
     return (spark.table(f"`{namespace}`.`{name}`").select("row_key", F.col("key_range").cast("int"))
             .distinct())
 
