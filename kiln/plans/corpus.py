@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import text as T
 from kiln.session import workspace
+from kiln.sinks.counter import create_catalog_counter, publish
 from kiln.sinks.text import read_key_counts, write_by_initial, write_text
 from kiln.sources.tables import read_table
 
@@ -119,6 +120,20 @@ def merge_then_word_count(spark: SparkSession, root: str) -> DataFrame:
     return read_key_counts(spark, counts_path)
 
 
+def line_count_publish(spark: SparkSession, root: str, counter_id: str = "corpus_lines",
+                       run_id: str | None = None) -> DataFrame:
+    """Add the corpus line count to a counter table once for ``run_id``.
+
+    Without an explicit table the counter lives in a new Parquet-backed
+    catalog table under the session's shared folder. Returns
+    ``counter_id, total``.
+    """
+    location = workspace(spark, "counters")
+    name = "kiln_counters_" + location.rsplit("-", 1)[-1]
+    counter = create_catalog_counter(spark, name, location)
+    return publish(spark, counter, counter_id, run_id or "run-1", T.line_count(corpus(spark, root)))
+
+
 def _read_tab_pairs(spark: SparkSession, path: str, key: str, value: str,
                     split_at_last: bool = False) -> DataFrame:
     """Read ``key TAB value`` lines, split at the first tab, or at the last
@@ -167,6 +182,7 @@ READ_SMALL_FILES_SQL = _SMALL
 MERGE_BY_PATH_SQL = f"SELECT file_path, {_FLAT} AS content FROM ({_SMALL})"
 MERGE_BY_NAME_SQL = (f"SELECT file_name, string_agg({_FLAT}, ' ' ORDER BY file_path) AS content "
                      f"FROM ({_SMALL}) GROUP BY file_name")
+LINE_COUNT_PUBLISH_SQL = f"SELECT 'corpus_lines' AS counter_id, n AS total FROM ({LINE_COUNT_SQL})"
 MERGE_THEN_WORD_COUNT_SQL = (
     f"SELECT word, count(*)::BIGINT AS cnt, {_BUCKET} AS bucket FROM ("
     f"SELECT word FROM (SELECT unnest(regexp_split_to_array(text, '[ \\r\\n]')) AS word "
