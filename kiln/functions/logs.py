@@ -36,3 +36,8 @@ def integer_status(status: str | Column) -> Column:
     """The status as int when it is a whole number that fits 32 bits."""
     s = _col(status)
     return F.when(s.rlike(r"^-?[0-9]+$"), s.try_cast("int"))
+
+
+def utc_date(instant: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(instant)) / 86_400_000_000).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.functions.logs import integer_status, log_field, log_instant, matches_log
+from kiln.functions.logs import integer_status, log_field, log_instant, matches_log, utc_date
 from kiln.operators.ordering import number_rows
 from kiln.operators.text import top_k
 
@@ -101,14 +101,14 @@ def hits_per_status(lines: DataFrame) -> DataFrame:
 def hits_per_day(lines: DataFrame) -> DataFrame:
     """``day, hits, clients`` per UTC day of the request time."""
     return (hits(lines).where(F.col("ts").isNotNull())
-            .groupBy(F.to_date("ts").alias("day"))
+            .groupBy(utc_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("clients")))
 
 
 def approx_clients_per_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``day, approx_clients``: HyperLogLog++ estimate of distinct clients."""
     return (hits(lines).where(F.col("ts").isNotNull())
-            .groupBy(F.to_date("ts").alias("day"))
+            .groupBy(utc_date("ts").alias("day"))
             .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("approx_clients")))
 
 
@@ -157,4 +157,4 @@ def late_lines(lines: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
 
 def with_request_day(records: DataFrame) -> DataFrame:
     """Adds ``day``: UTC date of the request (NULL times are dropped)."""
-    return records.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
+    return records.where(F.col("ts").isNotNull()).withColumn("day", utc_date("ts"))

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.functions.logs import LOG_PATTERN
+from kiln.functions.logs import LOG_PATTERN, utc_date
 from kiln.operators import logs as L
 from kiln.session import exists, workspace
 from kiln.sinks.text import write_sorted_text
@@ -120,7 +120,7 @@ def access_log_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Daily arrival batches (UTC date of ``received_at``) merged into an empty
     target; returns the target's rows."""
     lines = log_lines(spark, root).select(
-        "line", F.to_date("received_at").alias("batch"))
+        "line", utc_date("received_at").alias("batch"))
     target = workspace(spark, "access_log_table")
     load_log_batches(spark, lines, target)
     return spark.read.parquet(f"{target}/data").select(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -100,7 +99,3 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}
