@@ -40,6 +40,19 @@ def tokens_of(text: str | Column) -> Column:
     return F.filter(F.split(_col(text), TOKEN_SEPARATOR, -1), lambda t: t != "")
 
 
+def tokens_keep_empty(line: str | Column) -> Column:
+    """Tokens of one line with inner and leading empty tokens kept.
+
+    Trailing empty tokens are dropped; a blank line is one empty token and an
+    all-space line has none, the rule of the classic Java string split.
+    """
+    c = _col(line)
+    body = F.regexp_replace(c, r" +\z", "")
+    return (F.when(c == "", F.array(F.lit("")))
+            .when(body == "", F.array().cast("array<string>"))
+            .otherwise(F.split(body, " ", -1)))
+
+
 def initial_bucket(word: str | Column, pivot: str = "m") -> Column:
     """0 when the lower-cased first character sorts above ``pivot``, else 1.
 

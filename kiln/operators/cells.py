@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.functions.cellbytes import bytes_int, text_value
+from kiln.functions.cellbytes import bytes_int, int_bytes, text_bytes, text_value
 from kiln.operators.ordering import number_rows
 
 CHANGE_SCHEMA = ("seq bigint, table_name string, row_key string, family string, "
@@ -304,3 +304,56 @@ def row_deletes_for(spark, table: str, keys: list[str], ts: int, first_seq: Colu
         "row_key", F.lit(None).cast("string").alias("family"),
         F.lit(None).cast("string").alias("qualifier"), F.lit(ts).cast("bigint").alias("ts"),
         F.lit("delete_row").alias("op"), F.lit(None).cast("binary").alias("value"))
+
+
+def put_cells(rows: DataFrame, table: str, key: str, columns: dict[tuple[str, str], str],
+              ts: int, first_seq: Column | int) -> DataFrame:
+    """Upserts of some cells of each row: one put per non-NULL value.
+
+    ``columns`` maps ``(family, qualifier)`` to a column of ``rows``; string
+    columns are stored as UTF-8 and integer columns as 4-byte big-endian ints.
+    Other cells of the rows are left alone. Each put gets a unique seq from
+    ``first_seq`` upwards (unique, not dense).
+    """
+    types = dict(rows.dtypes)
+    cells = []
+    for (fam, qual), name in columns.items():
+        value = int_bytes(name) if types[name] in ("int", "bigint", "smallint", "tinyint") \
+            else text_bytes(F.col(name).cast("string"))
+        cells.append(F.struct(F.lit(fam).alias("family"), F.lit(qual).alias("qualifier"),
+                              value.alias("value")))
+    exploded = rows.select(F.col(key).cast("string").alias("row_key"),
+                           F.explode(F.array(*cells)).alias("_c")).where(F.col("_c.value").isNotNull())
+    seq = F.lit(first_seq) if isinstance(first_seq, int) else first_seq
+    return exploded.select(
+        (seq + F.monotonically_increasing_id()).cast("bigint").alias("seq"),
+        F.lit(table).alias("table_name"), "row_key", F.col("_c.family").alias("family"),
+        F.col("_c.qualifier").alias("qualifier"), F.lit(ts).cast("bigint").alias("ts"),
+        F.lit("put").alias("op"), F.col("_c.value").alias("value"))
+
+
+def generate_rows(spark, table: str, prefix: str, start: int, end: int,
+                  columns: dict[tuple[str, str], str | None], ts: int, first_seq: int) -> DataFrame:
+    """Bulk-load puts for keys ``prefix + i``, ``i`` in ``[start, end)``.
+
+    A column maps to a text prefix (value ``text + i``) or to None (value is
+    the number ``i`` as text). Built on ``spark.range``, so the rows are
+    generated in parallel.
+    """
+    ids = spark.range(start, end)
+    values = {
+        (fam, qual): (F.concat(F.lit(text), F.col("id").cast("string")) if text is not None
+                      else F.col("id").cast("string"))
+        for (fam, qual), text in columns.items()}
+    names = {k: f"_v{i}" for i, k in enumerate(values)}
+    rows = ids.select(F.concat(F.lit(prefix), F.col("id").cast("string")).alias("key"),
+                      *[v.alias(names[k]) for k, v in values.items()])
+    return put_cells(rows, table, "key", names, ts, first_seq)
+
+
+def filter_all(cells: DataFrame, predicates: list[Column]) -> DataFrame:
+    """Cells meeting every predicate (a filter list is a conjunction)."""
+    cond = F.lit(True)
+    for p in predicates:
+        cond = cond & p
+    return cells.where(cond)

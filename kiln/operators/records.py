@@ -7,13 +7,50 @@ says otherwise, so '01', ' 3' and '1' are different keys.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.functions.fields import comma_fields, field, int32_trimmed, whole_number
+from kiln.functions.fields import (comma_fields, field, int32_trimmed, whitespace_fields,
+                                   whole_number)
 from kiln.functions.text import base_name
 from kiln.operators.ordering import number_rows
 
+# ---------------------------------------------------------------- generic
+
+
+def parse_delimited(lines: DataFrame, fields: list[tuple[str, str]], sep: str = ",",
+                    on_error: str = "fail", col: str = "line") -> DataFrame:
+    """Typed columns taken by position from ``sep``-separated lines.
+
+    ``fields`` lists ``(name, type)`` with type 'string', 'int' or 'bigint';
+    extra fields are ignored. A short record or an unparsable number raises
+    with ``on_error='fail'`` and drops the line with ``'drop'``.
+    """
+    parts = F.split(F.col(col), re.escape(sep), -1)
+    df = lines.select(parts.alias("_p"))
+    cols, ok = [], F.lit(True)
+    for i, (name, kind) in enumerate(fields):
+        raw = field("_p", i)
+        value = raw if kind == "string" else F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast(kind))
+        ok = ok & value.isNotNull()
+        cols.append(value.alias(name))
+    checked = df.select(*cols, ok.alias("_ok"))
+    if on_error == "drop":
+        return checked.where("_ok").drop("_ok")
+    failure = F.raise_error(F.lit("malformed delimited record"))
+    return checked.select(*[F.when(F.col("_ok"), F.col(n)).otherwise(failure).alias(n)
+                            for n, _ in fields])
+
+
+def parse_fixed_arity(lines: DataFrame, names: list[str], col: str = "line") -> DataFrame:
+    """Whitespace-separated lines with exactly ``len(names)`` fields, as strings."""
+    df = lines.select(whitespace_fields(col).alias("_p"))
+    return (df.where(F.size("_p") == len(names))
+            .select(*[field("_p", i).alias(n) for i, n in enumerate(names)]))
+
+
 # ---------------------------------------------------------------- rosters
 
 

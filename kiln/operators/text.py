@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.text import (base_name, flatten_file, initial_bucket, lines_of,
-                                 tokens_of)
+                                 tokens_keep_empty, tokens_of)
 
 SMALL_FILE_BYTES = 2 * 1024 * 1024
 
@@ -27,6 +27,14 @@ def tokenize(df: DataFrame, col: str = "content", keep: tuple[str, ...] = ()) ->
     return df.select(*keep, F.explode(tokens_of(col)).alias("word"))
 
 
+def tokenize_lines(lines: DataFrame, col: str = "line", keep_empty: bool = False,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Tokens of single lines: ``*keep, word``; ``keep_empty`` keeps the empty
+    tokens that double and leading spaces produce."""
+    tokens = tokens_keep_empty(col) if keep_empty else tokens_of(col)
+    return lines.select(*keep, F.explode(tokens).alias("word"))
+
+
 def word_count(files: DataFrame, col: str = "content") -> DataFrame:
     """``word, cnt``: occurrences of every distinct token."""
     return (tokenize(files, col).groupBy("word")

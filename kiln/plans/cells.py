@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.cellbytes import text_value
 from kiln.operators import cells as C
+from kiln.operators.pairs import good_people, lines_named
 from kiln.session import exists, workspace, write_marker
 from kiln.sources.tables import read_table
 
@@ -269,16 +270,10 @@ def put_wide_rows(spark: SparkSession, root: str, ts: int = PUT_TS) -> DataFrame
     Each put gets a unique seq above the stored ones and is appended to a
     change folder; the result is read back from it.
     """
-    from kiln.operators.pairs import good_people, lines_named
     people = good_people(lines_named(read_table(spark, root, "pair_lines"), "people_"))
     first_seq = changes(spark, root).agg(F.max("seq") + 1).scalar()
-    puts = people.select(
-        (first_seq + F.monotonically_increasing_id()).alias("seq"),
-        F.lit(PEOPLE).alias("table_name"),
-        F.concat(F.lit("row"), F.col("id").cast("string")).alias("row_key"),
-        F.lit("info").alias("family"), F.lit("name").alias("qualifier"),
-        F.lit(ts).cast("bigint").alias("ts"), F.lit("put").alias("op"),
-        F.encode("name", "UTF-8").alias("value"))
+    keyed = people.select(F.concat(F.lit("row"), F.col("id").cast("string")).alias("key"), "name")
+    puts = C.put_cells(keyed, PEOPLE, "key", {("info", "name"): "name"}, ts, first_seq)
     store = workspace(spark, "cell_puts")
     puts.write.mode("append").parquet(store)
     return spark.read.schema(C.CHANGE_SCHEMA).parquet(store).select(

@@ -89,3 +89,14 @@ def test_global_numbering_has_no_unpartitioned_window(spark, root):
     # the running sums are windows per range partition.
     assert "row_number()" not in text
     assert "windowspecdefinition(_pid" in text
+
+
+def test_days_do_not_depend_on_session_time_zone(spark, root):
+    from kiln.plans import logs as plan
+    utc = sorted(tuple(r) for r in plan.hits_per_day(spark, root).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(tuple(r) for r in plan.hits_per_day(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
