@@ -26,6 +26,23 @@ def log_field(line: str | Column, name: str) -> Column:
     return F.regexp_extract(_col(line), LOG_PATTERN, LOG_FIELDS.index(name) + 1)
 
 
+# No captured group can hold whitespace, so one replacement can lay all six
+# groups out space-separated, and a split recovers them: two regex passes per
+# line (match, replace) instead of one per field.
+_WHOLE_LINE = "(?s)" + LOG_PATTERN + ".*"
+_GROUPS = " ".join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
+
+
+def log_parts(line: str | Column) -> Column:
+    """Array of the six groups of a matching line, NULL for other lines."""
+    c = _col(line)
+    return F.when(c.rlike(LOG_PATTERN), F.split(F.regexp_replace(c, _WHOLE_LINE, _GROUPS), " ", -1))
+
+
+def part(parts: str | Column, name: str) -> Column:
+    return F.get(_col(parts), LOG_FIELDS.index(name))
+
+
 def log_instant(date: str | Column, zone: str | Column) -> Column:
     """The request time as an instant; NULL when the text is not a valid time."""
     return F.try_to_timestamp(F.concat_ws(" ", _col(date), _col(zone)),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.functions.logs import integer_status, log_field, log_instant, matches_log, utc_date
+from kiln.functions.logs import integer_status, log_instant, log_parts, part, utc_date
 from kiln.operators.ordering import number_rows
 from kiln.operators.text import top_k
 
@@ -24,15 +24,13 @@ def parse_access_log(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``status`` stays text ('-' allowed); ``ts`` is NULL when the bracketed
     time is not a valid date.
     """
-    matched = lines.where(matches_log("line"))
-    return matched.select(
+    split = lines.select(*keep, log_parts("line").alias("_g")).where(F.col("_g").isNotNull())
+    return split.select(
         *keep,
-        log_field("line", "ip").alias("ip"),
-        log_field("line", "date").alias("date"),
-        log_field("line", "status").alias("status"),
-        log_field("line", "method").alias("method"),
-        log_field("line", "url").alias("url"),
-        log_instant(log_field("line", "date"), log_field("line", "zone")).alias("ts"),
+        part("_g", "ip").alias("ip"), part("_g", "date").alias("date"),
+        part("_g", "status").alias("status"), part("_g", "method").alias("method"),
+        part("_g", "url").alias("url"),
+        log_instant(part("_g", "date"), part("_g", "zone")).alias("ts"),
     )
 
 
@@ -42,11 +40,9 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("line",)) -> DataF
     ``reason`` is NULL for good lines, 'no_match' for lines that do not parse
     and 'bad_status' for parsed lines whose status is not an integer.
     """
-    ok = matches_log("line")
-    df = lines.select(
-        *keep, ok.alias("_ok"),
-        *[F.when(ok, log_field("line", n)).alias(n)
-          for n in ("ip", "date", "zone", "status", "method", "url")])
+    df = lines.select(*keep, log_parts("line").alias("_g"))
+    df = df.select(*keep, F.col("_g").isNotNull().alias("_ok"),
+                   *[part("_g", n).alias(n) for n in ("ip", "date", "zone", "status", "method", "url")])
     status_int = integer_status("status")
     reason = (F.when(~F.col("_ok"), F.lit("no_match"))
               .when(status_int.isNull(), F.lit("bad_status")))
@@ -99,10 +95,15 @@ def hits_per_status(lines: DataFrame) -> DataFrame:
 
 
 def hits_per_day(lines: DataFrame) -> DataFrame:
-    """``day, hits, clients`` per UTC day of the request time."""
-    return (hits(lines).where(F.col("ts").isNotNull())
-            .groupBy(utc_date("ts").alias("day"))
-            .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("clients")))
+    """``day, hits, clients`` per UTC day of the request time.
+
+    Hits are first counted per (day, client), so distinct clients need no
+    separate distinct aggregation.
+    """
+    per_client = (hits(lines).where(F.col("ts").isNotNull())
+                  .groupBy(utc_date("ts").alias("day"), "ip").agg(F.count(F.lit(1)).alias("n")))
+    return per_client.groupBy("day").agg(F.sum("n").cast("bigint").alias("hits"),
+                                         F.count(F.lit(1)).alias("clients"))
 
 
 def approx_clients_per_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
