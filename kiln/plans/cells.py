@@ -280,7 +280,7 @@ def put_wide_rows(spark: SparkSession, root: str, ts: int = PUT_TS) -> DataFrame
         "table_name", "row_key", "family", "qualifier", "ts", "op", "value")
 
 
-# Reference SQL for DuckDB over the same tables. It follows the resolution
+# Expected-result SQL for DuckDB over the same tables. It follows the resolution
 # rules literally: dead puts are removed first, then the winner is chosen.
 _CH = "(SELECT DISTINCT * FROM cell_changes)"
 _FAM = "(SELECT table_name, family, max(greatest(max_versions, 1)) AS max_versions FROM cell_families GROUP BY ALL)"

@@ -144,7 +144,7 @@ def _read_tab_pairs(spark: SparkSession, path: str, key: str, value: str,
                      F.regexp_extract("value", pattern, 2).alias(value))
 
 
-# Reference SQL for DuckDB over the same tables, one statement per job.
+# Expected-result SQL for DuckDB over the same tables, one statement per job.
 _LINES = ("unnest(CASE WHEN content = '' THEN []::VARCHAR[] ELSE regexp_split_to_array("
           "regexp_replace(content, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n') END)")
 _TOKENS = "unnest(regexp_split_to_array(content, '[ \\r\\n]'))"

@@ -165,7 +165,7 @@ def sql_count(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql("SELECT count(1) AS num FROM access_log_lines")
 
 
-# Reference SQL for DuckDB over the same tables.
+# Expected-result SQL for DuckDB over the same tables.
 _RX = "'" + LOG_PATTERN.replace("'", "''") + "'"
 _PARSED_COLS = (f"regexp_extract(line, {_RX}, 1) AS ip, regexp_extract(line, {_RX}, 2) AS date, "
                 f"regexp_extract(line, {_RX}, 6) AS status, regexp_extract(line, {_RX}, 4) AS method, "

@@ -53,7 +53,7 @@ def project_nested(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return P.project_nested(spark.read.schema(P.NESTED_SCHEMA).parquet(out))
 
 
-# Reference SQL for DuckDB over the same tables.
+# Expected-result SQL for DuckDB over the same tables.
 _WS = "[ \\t\\n\\r\\x0B\\f]"
 _SPLIT = (f"SELECT file_path, regexp_split_to_array(regexp_replace(line, '{_WS}+$', ''), '{_WS}+') "
           "AS p FROM pair_lines")

@@ -100,7 +100,7 @@ def with_uuid(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# Reference SQL for DuckDB over the same tables.
+# Expected-result SQL for DuckDB over the same tables.
 _ROSTER = ("SELECT file_path, line, string_split(line, ',') AS p, CASE WHEN contains("
            "regexp_extract(file_path, '[^/]*$'), 'class') THEN 'class' ELSE 'student' END AS role "
            "FROM roster_lines")

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly the SQL's rows
+"""Every job with an expected-result SQL statement returns exactly the SQL's rows
 (as a multiset) on a generated table set and on its dirty copy."""
 
 import os
