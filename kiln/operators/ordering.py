@@ -33,9 +33,11 @@ def number_rows(df: DataFrame, order: list[Column], pos_col: str = "pos",
     spark = df.sparkSession
     full = list(order) + [F.col(c).asc() for c in cols]
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (counted.repartitionByRange(n_parts, *full).sortWithinPartitions(*full)
-              .withColumn("_pid", F.spark_partition_id()))
+    # Without an explicit count, adaptive execution may merge adjacent ranges;
+    # merged ranges keep their order, so partition ids stay in sort order.
+    spread = (counted.repartitionByRange(partitions, *full) if partitions
+              else counted.repartitionByRange(*full))
+    ranged = spread.sortWithinPartitions(*full).withColumn("_pid", F.spark_partition_id())
     shared_root(spark)
     ranged = ranged.checkpoint(eager=True)
 
@@ -57,7 +59,7 @@ def number_rows(df: DataFrame, order: list[Column], pos_col: str = "pos",
     hot = (started.where(F.col("_n") > chunk)
            .select(*cols, "_start", "_n",
                    F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk))).alias("_c"))
-           .repartition(n_parts)
+           .repartition("_start", "_c")
            .select(*cols,
                    (F.col("_start") + F.col("_c") * chunk).alias("_lo"),
                    F.least(F.col("_start") + F.col("_n") - 1,
