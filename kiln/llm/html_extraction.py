@@ -4,7 +4,8 @@ Tags and text blocks are the tokens of a page. Tokens that occur equally often
 on every page of a host form an equivalence class; sums of page hashes, weighted
 by the counts, tell equal occurrence vectors apart without gathering a host's
 pages anywhere. A class that holds tags and covers most pages belongs to the
-template, and so do its text blocks: menus' captions, notices, imprints. What
+template, and so do its text blocks: captions, notices, imprints. (Text that the
+page itself marks as its article stays, since copies of one article may fill a host.) What
 the template leaves open are slots. Those inside elements that their tag, class
 or id names as navigation, advert, form and the like are dropped, and the others
 are the page's main text.
@@ -38,6 +39,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: An element of these kinds ends at the next one, if not before.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 SIDE_TAGS = frozenset("head nav footer aside form button select dialog iframe object".split())
+MAIN_TAGS = ("article", "main")
 SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
     r"modal|nav\w*|newsletter|notice|pager|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
@@ -48,12 +50,12 @@ SALTS = 16
 #: Share of a host's pages that a template class covers, and the fewest pages to tell it from chance.
 COVERED, FEWEST = 0.6, 5
 
-PARSED = "page_id bigint, url string, blocks array<string>, tokens map<string,int>"
+PARSED = "page_id bigint, url string, blocks array<struct<text:string,is_main:boolean>>, tokens map<string,int>"
 
 
-def parse(page: str) -> tuple[list[str], Counter]:
-    """The blocks outside side elements, and how often each tag and each block occurs."""
-    blocks: list[str] = []
+def parse(page: str) -> tuple[list[tuple[str, bool]], Counter]:
+    """The blocks outside side elements with whether the page marks them as main, and how often each tag and each block occurs."""
+    blocks: list[tuple[str, bool]] = []
     tokens: Counter = Counter()
     stack: list[tuple[str, bool]] = []  # open elements and whether each lies aside
     text: list[str] = []
@@ -64,7 +66,7 @@ def parse(page: str) -> tuple[list[str], Counter]:
         if block:
             tokens[block] += 1
             if not (stack and stack[-1][1]):
-                blocks.append(block)
+                blocks.append((block, any(opened in MAIN_TAGS for opened, _ in stack)))
 
     for piece in PIECE.finditer(page):
         name = piece[3]
@@ -91,7 +93,7 @@ def parse(page: str) -> tuple[list[str], Counter]:
         if name in BLOCKS and stack and (stack[-1][0] == name or any(opened == "p" for opened, _ in stack)):
             _close_implied(stack, name)
         aside = bool(stack and stack[-1][1]) or name in SIDE_TAGS or bool(names and SIDE_NAMES.search(names))
-        if name == "header" and not any(opened in ("article", "main") for opened, _ in stack):
+        if name == "header" and not any(opened in MAIN_TAGS for opened, _ in stack):
             aside = True
         if aside and not (stack and stack[-1][1]):
             flush()
@@ -137,7 +139,8 @@ def extract(pages: DataFrame) -> DataFrame:
         found = [parse(page) for page in texts_of(batch, "html")]
         return pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"),
-             pa.array([blocks for blocks, _ in found], pa.list_(pa.string())),
+             pa.array([[{"text": text, "is_main": is_main} for text, is_main in blocks] for blocks, _ in found],
+                      pa.list_(pa.struct([("text", pa.string()), ("is_main", pa.bool_())]))),
              pa.array([list(tokens.items()) for _, tokens in found], pa.map_(pa.string(), pa.int32()))],
             names=["page_id", "url", "blocks", "tokens"])
 
@@ -145,11 +148,11 @@ def extract(pages: DataFrame) -> DataFrame:
     parsed = map_rows(rows, parsed_batch, PARSED).withColumn("host", host_of("url"))
     salt = F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int")
     templates = template_texts(parsed).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    slots = F.filter("blocks", lambda block: ~F.array_contains("template", F.xxhash64(block)))
+    slots = F.filter("blocks", lambda block: block["is_main"] | ~F.array_contains("template", F.xxhash64(block["text"])))
     return (parsed.select("page_id", "url", "blocks", "host", salt.alias("salt"))
             .join(templates, ["host", "salt"], "left")
             .select("page_id", "url", F.array_join(
-                F.when(F.col("template").isNull(), F.col("blocks")).otherwise(slots), "\n\n").alias("text")))
+                F.when(F.col("template").isNull(), F.col("blocks")).otherwise(slots)["text"], "\n\n").alias("text")))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,7 @@ SIGN_RUN = r"([^\p{L}\p{N}\x20\x09-\x0D]+)"
 
 WINDOW = 5
 BUCKETS = 10_000
+PRIOR = 10.0
 MIN_SCORE = -0.2
 
 
@@ -89,7 +90,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> l
     """The log of each bucket's share of trusted n-grams over its share of all n-grams.
 
     ``trusted`` names the trusted documents by doc_id. Both shares count every
-    document; one is added to each count.
+    document. Each raw count gets PRIOR more, each trusted one as much in
+    proportion, so that rare n-grams weigh little in a small corpus.
     """
     ids = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1))
     counts = (docs.select("doc_id", "text").join(ids, "doc_id", "left")
@@ -99,9 +101,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> l
     every = (docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
              .join(counts, "bucket", "left").na.fill(0))
     totals = every.agg(F.sum("target").alias("all_target"), F.sum("raw").alias("all_raw"))
-    ratio = F.when(F.col("all_target") > 0,
-                   F.log((F.col("target") + 1) / (F.col("all_target") + buckets))
-                   - F.log((F.col("raw") + 1) / (F.col("all_raw") + buckets))).otherwise(0.0)
+    ratio = F.when(F.col("all_target") > 0, F.log(
+        (F.col("target") * F.col("all_raw") / F.nullif("all_target", F.lit(0)) + PRIOR) / (F.col("raw") + PRIOR))).otherwise(0.0)
     return [row["ratio"] for row in every.join(F.broadcast(totals)).orderBy("bucket").select(ratio.alias("ratio")).collect()]
 
 
