@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Whitespace for whitespace-separated records: space, tab, LF, CR, vertical
 # tab and form feed.
 WHITESPACE = "[ \\t\\n\\r\\x0B\\f]"
-WHOLE_NUMBER = r"^-?[0-9]+$"
-SIGNED_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
+SIGNED_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

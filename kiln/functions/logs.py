@@ -52,7 +52,7 @@ def log_instant(date: str | Column, zone: str | Column) -> Column:
 def integer_status(status: str | Column) -> Column:
     """The status as int when it is a whole number that fits 32 bits."""
     s = _col(status)
-    return F.when(s.rlike(r"^-?[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^-?[0-9]+\z"), s.try_cast("int"))
 
 
 def utc_date(instant: str | Column) -> Column:

@@ -123,10 +123,6 @@ def resolve_versions(changes: DataFrame, families: DataFrame, versions: int | No
 
 # ----------------------------------------------------------------- reads
 
-def people_view(cells: DataFrame) -> DataFrame:
-    return cells.select("row_key", "family", "qualifier", "ts", "value")
-
-
 def key_in(keys: list[str]) -> Column:
     return F.col("row_key").isin(list(keys))
 
@@ -253,7 +249,7 @@ def people_wide(cells: DataFrame) -> DataFrame:
     def pick(fam: str, qual: str, expr: Column) -> Column:
         return F.max(F.when((F.col("family") == fam) & (F.col("qualifier") == qual), expr))
     age_text = text_value("value")
-    age = F.when(age_text.rlike(r"^-?[0-9]+$"), age_text.try_cast("int"))
+    age = F.when(age_text.rlike(r"^-?[0-9]+\z"), age_text.try_cast("int"))
     return cells.groupBy("row_key").agg(
         pick("info", "name", text_value("value")).alias("name"),
         pick("info", "age", age).alias("age"),

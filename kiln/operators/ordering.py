@@ -1,12 +1,9 @@
 """Global row positions without a single-task step.
 
-A 1-based position in a total order is computed the way a distributed sort
-works: identical rows are counted first (so a value repeated a billion times
-is one row), the distinct rows are range-partitioned and sorted, each range
-learns its offset from the per-range totals (one small row per partition),
-and positions are produced by expanding each distinct row's count. Very large
-counts are expanded in fixed-size chunks spread over tasks, so one hot value
-never lands whole in one task.
+Rows are range-partitioned and sorted once. Each row then knows its place in its
+range, and each range learns its offset from the sizes of the ranges before it
+(one small row per partition). A row id as the last sort column spreads rows
+that are equal in every column over as many ranges as they need.
 """
 
 from __future__ import annotations
@@ -16,53 +13,32 @@ from pyspark.sql import functions as F
 
 from kiln.session import shared_root
 
-EXPAND_CHUNK = 100_000
+#: monotonically_increasing_id() holds the partition above this bit and the row below it.
+PARTITION_BIT = 33
 
 
 def number_rows(df: DataFrame, order: list[Column], pos_col: str = "pos",
-                chunk: int = EXPAND_CHUNK, partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Rows of ``df`` with ``pos_col``: their 1-based position in ``order``.
 
     ``order`` is completed with all columns as tie-breakers; rows equal in
     every column are interchangeable, so the numbering is fully determined up
-    to identical rows. The sorted distinct rows are checkpointed to the
-    session's checkpoint folder so that range membership is fixed for both of
-    its uses and recomputation after an executor loss sees the same ranges.
+    to identical rows. The sorted rows are checkpointed to the session's
+    checkpoint folder, so that recomputation after an executor loss sees the
+    same ranges.
     """
-    cols = df.columns
-    spark = df.sparkSession
-    full = list(order) + [F.col(c).asc() for c in cols]
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    full = [*order, *(F.col(c).asc() for c in df.columns), F.col("_id").asc()]
+    tagged = df.withColumn("_id", F.monotonically_increasing_id())
     # Without an explicit count, adaptive execution may merge adjacent ranges;
     # merged ranges keep their order, so partition ids stay in sort order.
-    spread = (counted.repartitionByRange(partitions, *full) if partitions
-              else counted.repartitionByRange(*full))
-    ranged = spread.sortWithinPartitions(*full).withColumn("_pid", F.spark_partition_id())
-    shared_root(spark)
-    ranged = ranged.checkpoint(eager=True)
-
-    totals = ranged.groupBy("_pid").agg(F.sum("_n").alias("_t"))
-    # One row per range partition: a bounded, tiny table.
-    offsets = totals.select(
-        "_pid",
-        F.coalesce(F.sum("_t").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    local = ranged.withColumn("_cum", F.sum("_n").over(
-        Window.partitionBy("_pid").orderBy(*full)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    started = (local.join(F.broadcast(offsets), "_pid")
-               .withColumn("_start", F.col("_off") + F.col("_cum") - F.col("_n") + 1))
-
-    small = (started.where(F.col("_n") <= chunk)
-             .select(*cols, F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_n") - 1))
-                     .alias(pos_col)))
-    hot = (started.where(F.col("_n") > chunk)
-           .select(*cols, "_start", "_n",
-                   F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk))).alias("_c"))
-           .repartition("_start", "_c")
-           .select(*cols,
-                   (F.col("_start") + F.col("_c") * chunk).alias("_lo"),
-                   F.least(F.col("_start") + F.col("_n") - 1,
-                           F.col("_start") + (F.col("_c") + 1) * chunk - 1).alias("_hi"))
-           .select(*cols, F.explode(F.sequence("_lo", "_hi")).alias(pos_col)))
-    return small.unionByName(hot)
+    spread = tagged.repartitionByRange(partitions, *full) if partitions else tagged.repartitionByRange(*full)
+    shared_root(df.sparkSession)
+    place = F.monotonically_increasing_id()
+    ranged = (spread.sortWithinPartitions(*full).drop("_id")
+              .withColumn("_range", F.shiftright(place, PARTITION_BIT))
+              .withColumn("_row", place.bitwiseAND((1 << PARTITION_BIT) - 1)).checkpoint())
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (ranged.join(F.broadcast(offsets), "_range")
+            .select(*df.columns, (F.col("_offset") + F.col("_row") + 1).alias(pos_col)))

@@ -25,8 +25,8 @@ def lines_named(lines: DataFrame, prefix: str) -> DataFrame:
 
 
 def people_records(lines: DataFrame) -> DataFrame:
-    """``f1, f2, id``: two-field 'id name' lines with the id read as int (or NULL)."""
-    return parse_pairs(lines, keep=()).withColumn("id", int32("f1"))
+    """``file_path, line, f1, f2, id``: two-field 'id name' lines with the id read as int (or NULL)."""
+    return parse_pairs(lines, keep=("file_path", "line")).withColumn("id", int32("f1"))
 
 
 def good_people(lines: DataFrame) -> DataFrame:
@@ -36,9 +36,8 @@ def good_people(lines: DataFrame) -> DataFrame:
 
 
 def bad_people(lines: DataFrame) -> DataFrame:
-    """Two-field lines whose id is not a 32-bit integer."""
-    return people_records(lines).where(F.col("id").isNull()).select(
-        F.concat_ws(" ", "f1", "f2").alias("line"))
+    """``file_path, line``: two-field lines, as they are, whose id is not a 32-bit integer."""
+    return people_records(lines).where(F.col("id").isNull()).select("file_path", "line")
 
 
 def seeded_int(seed: int, salt: str, modulus: int, *cols) -> F.Column:

@@ -33,7 +33,7 @@ def parse_delimited(lines: DataFrame, fields: list[tuple[str, str]], sep: str =
     cols, ok = [], F.lit(True)
     for i, (name, kind) in enumerate(fields):
         raw = field("_p", i)
-        value = raw if kind == "string" else F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast(kind))
+        value = raw if kind == "string" else F.when(raw.rlike(r"^-?[0-9]+\z"), raw.try_cast(kind))
         ok = ok & value.isNotNull()
         cols.append(value.alias(name))
     checked = df.select(*cols, ok.alias("_ok"))

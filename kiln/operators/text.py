@@ -129,6 +129,11 @@ def merge_by_path(small: DataFrame) -> DataFrame:
     return small.select("file_path", flatten_file("text").alias("content"))
 
 
+def merged_parts(small: DataFrame) -> DataFrame:
+    """``file_name, file_path, content``: the flattened parts of same-named files."""
+    return small.select("file_name", "file_path", flatten_file("text").alias("content"))
+
+
 def merge_by_name(small: DataFrame, key: str = "file_name") -> DataFrame:
     """``<key>, content``: files sharing ``key`` joined by one space in path order.
 
@@ -146,7 +151,3 @@ def merge_by_name(small: DataFrame, key: str = "file_name") -> DataFrame:
 def lines_with_source(files: DataFrame) -> DataFrame:
     """``file_path, file_name, line`` for every line of every file."""
     return file_lines(files, keep=("file_path", "file_name"))
-
-
-def with_base_name(df: DataFrame, path_col: str = "file_path") -> DataFrame:
-    return df.withColumn("file_name", base_name(path_col))

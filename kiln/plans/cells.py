@@ -163,7 +163,7 @@ def secondary_index(spark: SparkSession, root: str) -> DataFrame:
     sorted by index key so lookups by value skip unrelated files."""
     out = workspace(spark, "age_index")
     (_age_index(spark, root).select("index_key", "row_key")
-     .repartitionByRange("index_key").sortWithinPartitions("index_key", "row_key")
+     .repartitionByRange("index_key", "row_key").sortWithinPartitions("index_key", "row_key")
      .write.parquet(out))
     return spark.read.parquet(out)
 

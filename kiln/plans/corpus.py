@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import text as T
 from kiln.session import workspace
-from kiln.sinks.counter import create_catalog_counter, publish
+from kiln.sinks.counter import CounterTable, create_catalog_counter, publish
 from kiln.sinks.text import read_key_counts, write_by_initial, write_text
 from kiln.sources.tables import read_table
 
@@ -109,28 +109,31 @@ def merge_then_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Two dependent steps: merge small files by name (written as Parquet),
     then count the merged text's words into two outputs by initial.
 
-    The second step reads the first step's ``content`` column, so file names
-    never mix into the counted text.
+    A merged file is stored as its parts in order of name and path, so a name
+    that many folders share never becomes one row. The second step reads the
+    parts' ``content``, so file names never mix into the counted text.
     """
     out = workspace(spark, "merge_then_word_count")
     merged_path, counts_path = f"{out}/merged", f"{out}/counts"
-    T.merge_by_name(T.small_files(corpus(spark, root))).write.parquet(merged_path)
+    (T.merged_parts(T.small_files(corpus(spark, root)))
+     .repartitionByRange("file_name", "file_path").sortWithinPartitions("file_name", "file_path")
+     .write.parquet(merged_path))
     merged = spark.read.parquet(merged_path)
     write_by_initial(T.word_count(merged), counts_path)
     return read_key_counts(spark, counts_path)
 
 
 def line_count_publish(spark: SparkSession, root: str, counter_id: str = "corpus_lines",
-                       run_id: str | None = None) -> DataFrame:
-    """Add the corpus line count to a counter table once for ``run_id``.
+                       run_id: str | None = None, counter: CounterTable | None = None) -> DataFrame:
+    """Add the corpus line count to ``counter`` once for ``run_id``.
 
-    Without an explicit table the counter lives in a new Parquet-backed
-    catalog table under the session's shared folder. Returns
+    Runs with other ids add up in the table. Without one the counter starts in a
+    new Parquet-backed catalog table under the session's shared folder. Returns
     ``counter_id, total``.
     """
-    location = workspace(spark, "counters")
-    name = "kiln_counters_" + location.rsplit("-", 1)[-1]
-    counter = create_catalog_counter(spark, name, location)
+    if counter is None:
+        location = workspace(spark, "counters")
+        counter = create_catalog_counter(spark, "kiln_counters_" + location.rsplit("-", 1)[-1], location)
     return publish(spark, counter, counter_id, run_id or "run-1", T.line_count(corpus(spark, root)))
 
 

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from kiln.functions.logs import LOG_PATTERN, utc_date
 from kiln.operators import logs as L
-from kiln.session import exists, workspace
+from kiln.session import read_written, workspace
 from kiln.sinks.text import write_sorted_text
 from kiln.sources.tables import read_table
 
 RECORD_COLS = ("ip", "date", "status", "method", "url")
+RECORDS = "ip string, date string, status int, method string, url string"
+DAY_RECORDS = f"{RECORDS}, ts timestamp, day date"
+LOADED = f"line string, {RECORDS}, ts timestamp, batch date"
 
 
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -57,8 +60,7 @@ def write_clean_log(spark: SparkSession, lines: DataFrame, out: str) -> None:
 def access_log_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     out = workspace(spark, "access_log_to_parquet")
     write_clean_log(spark, log_lines(spark, root), out)
-    return spark.read.schema("ip string, date string, status int, method string, url string") \
-        .parquet(f"{out}/records")
+    return read_written(spark, f"{out}/records", RECORDS)
 
 
 def write_log_by_day(spark: SparkSession, lines: DataFrame, out: str) -> None:
@@ -68,7 +70,7 @@ def write_log_by_day(spark: SparkSession, lines: DataFrame, out: str) -> None:
     try:
         good = L.with_request_day(classified.where(F.col("reason").isNull()))
         (good.select("day", "ip", "date", F.col("status_int").alias("status"), "method", "url", "ts")
-         .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(f"{out}/records"))
         (classified.where(F.col("reason").isNotNull()).select("line", "reason")
          .write.mode("append").parquet(f"{out}/_quarantine"))
@@ -79,7 +81,7 @@ def write_log_by_day(spark: SparkSession, lines: DataFrame, out: str) -> None:
 def access_log_parquet_by_day(spark: SparkSession, root: str) -> DataFrame:
     out = workspace(spark, "access_log_by_day")
     write_log_by_day(spark, log_lines(spark, root), out)
-    df = spark.read.parquet(f"{out}/records")
+    df = read_written(spark, f"{out}/records", DAY_RECORDS)
     return df.select("day", "ip", "date", "status", "method", "url", "ts")
 
 
@@ -87,33 +89,29 @@ def load_log_batches(spark: SparkSession, lines: DataFrame, target: str,
                      batch: str = "batch") -> DataFrame:
     """Merge batches of raw lines into a line-keyed Parquet log table.
 
-    ``lines`` carries a ``batch`` column. Batches already recorded in
-    ``target/_batches`` are skipped; every other batch inserts its good lines
-    not yet in the table, in batch order (a line belongs to the first batch
-    holding it). Bad records go to ``target/_quarantine`` per batch. Data is
-    written before the batch ids are recorded, and the insert skips lines
-    already present, so a rerun after a failure adds nothing twice. Returns
-    the pending batch ids.
+    ``lines`` carries a ``batch`` date. Good lines not yet in the table are
+    inserted, whether or not their batch was loaded before, so a repeated load
+    adds nothing and a line that arrives later for an old batch is kept. A line
+    belongs to the first batch holding it. Bad records go to
+    ``target/_quarantine`` once per batch; ``target/_batches`` records which
+    batches were loaded and is returned.
     """
-    manifest, data = f"{target}/_batches", f"{target}/data"
-    pending = lines
-    if exists(spark, manifest):
-        pending = lines.join(spark.read.parquet(manifest), batch, "left_anti")
-    first = pending.groupBy("line").agg(F.min(batch).alias(batch))
+    data, quarantine, manifest = f"{target}/data", f"{target}/_quarantine", f"{target}/_batches"
+    first = lines.groupBy("line").agg(F.min(batch).alias(batch))
     classified = L.classify_lines(first, keep=("line", batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = classified.where(F.col("reason").isNull()).select(
             "line", "ip", "date", F.col("status_int").alias("status"), "method", "url", "ts", batch)
-        if exists(spark, data):
-            good = good.join(spark.read.parquet(data).select("line"), "line", "left_anti")
-        good.write.mode("append").partitionBy(batch).parquet(data)
-        (classified.where(F.col("reason").isNotNull()).select(batch, "line", "reason")
-         .write.mode("append").parquet(f"{target}/_quarantine"))
+        (good.join(read_written(spark, data, LOADED).select("line"), "line", "left_anti")
+         .hint("rebalance", batch).write.mode("append").partitionBy(batch).parquet(data))
+        bad = classified.where(F.col("reason").isNotNull()).select(batch, "line", "reason")
+        known = read_written(spark, quarantine, f"{batch} date, line string, reason string")
+        bad.join(known, [batch, "line"], "left_anti").write.mode("append").parquet(quarantine)
     finally:
         classified.unpersist()
-    batches = pending.select(batch).distinct()
-    batches.write.mode("append").parquet(manifest)
-    return spark.read.parquet(manifest)
+    loaded = read_written(spark, manifest, f"{batch} date")
+    lines.select(batch).distinct().join(loaded, batch, "left_anti").write.mode("append").parquet(manifest)
+    return read_written(spark, manifest, f"{batch} date")
 
 
 def access_log_incremental_load(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +121,7 @@ def access_log_incremental_load(spark: SparkSession, root: str) -> DataFrame:
         "line", utc_date("received_at").alias("batch"))
     target = workspace(spark, "access_log_table")
     load_log_batches(spark, lines, target)
-    return spark.read.parquet(f"{target}/data").select(
+    return read_written(spark, f"{target}/data", LOADED).select(
         "line", "ip", "date", "status", "method", "url", "ts")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every kiln job relies on: UTC session time (log days and hours are
 # UTC), adaptive execution for runtime broadcast and skew splitting, and the
@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Keys seen by a stream are kept on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
@@ -64,15 +67,6 @@ def workspace(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/kiln-work/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop scheme)."""
     jvm = spark.sparkContext._jvm
@@ -91,11 +85,12 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of a folder, empty when it does not exist."""
-    if not exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet rows that a job wrote to ``path``, with their declared schema.
+
+    A job that had nothing to write leaves no files; that reads as no rows.
+    """
+    nothing = spark.createDataFrame([], schema)
+    if not exists(spark, path):
+        return nothing
+    return spark.read.schema(schema).parquet(path).select(nothing.columns)

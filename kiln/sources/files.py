@@ -7,12 +7,36 @@ line model of the corpus jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SMALL_FILE_BYTES = 2 * 1024 * 1024
 
 
+def _raw_name(escaped: Column) -> Column:
+    """Undo percent-escapes; a plus sign in a path is a plus sign, not a space."""
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths under ``folder`` that Spark's file readers pass over without a word.
+
+    These are files whose name, or a folder's above them, starts with ``_`` or
+    ``.``; markers and checksums of Spark's own writers are left out. Rename
+    such files before a read that must be complete.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    top = len(str(fs.makeQualified(path)).rstrip("/")) + 1
+    files, found = fs.listFiles(path, True), []
+    while files.hasNext():
+        name = str(files.next().getPath())
+        parts = name[top:].split("/")
+        if any(p.startswith(("_", ".")) for p in parts) and parts[-1] != "_SUCCESS" and not parts[-1].endswith(".crc"):
+            found.append(name)
+    return sorted(found)
+
+
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per line of every file under ``paths``: ``line``."""
     return spark.read.text(paths).withColumnRenamed("value", "line")
@@ -25,10 +49,9 @@ def read_lines_with_source(spark: SparkSession, paths: str | list[str]) -> DataF
     decoded back to the raw name.
     """
     df = spark.read.text(paths)
-    path = F.col("_metadata.file_path")
     return df.select(
-        F.url_decode(path).alias("file_path"),
-        F.url_decode(F.col("_metadata.file_name")).alias("file_name"),
+        _raw_name(F.col("_metadata.file_path")).alias("file_path"),
+        _raw_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("value").alias("line"),
     )
 

@@ -6,31 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators.logs import classify_lines, parse_access_log
+from kiln.session import read_written
 from kiln.sources.tables import SCHEMAS
 from kiln.streaming.common import batch_partition_writer, file_stream, latest_by_key, run_once
 
 
-def _distinct_lines(spark: SparkSession, source: str, max_files_per_trigger: int | None,
-                    dedupe_horizon: str | None) -> DataFrame:
+def _distinct_lines(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
     """Arriving lines, each raw line once over the stream's whole life.
 
-    Without ``dedupe_horizon`` the state remembers every line (exact; use a
-    disk-backed state store for large logs). With a horizon such as
-    '14 days', a repeat arriving within that time of its first copy is dropped
-    and older state is evicted.
+    The state remembers a digest of every line, so a repeat is dropped however
+    late it comes.
     """
     lines = file_stream(spark, source, SCHEMAS["access_log_lines"], max_files_per_trigger)
-    if dedupe_horizon:
-        return (lines.withWatermark("received_at", dedupe_horizon)
-                .dropDuplicatesWithinWatermark(["line"]))
-    return lines.dropDuplicates(["line"])
+    return lines.withColumn("digest", F.unhex(F.sha2("line", 256))).dropDuplicates(["digest"])
 
 
 def run_log_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
-                   max_files_per_trigger: int | None = 1, dedupe_horizon: str | None = None) -> None:
+                   max_files_per_trigger: int | None = None) -> None:
     """Parse newly arrived lines, drop lines seen before, and write good
     records to ``out/records`` and bad ones to ``out/quarantine``."""
-    distinct = _distinct_lines(spark, source, max_files_per_trigger, dedupe_horizon)
+    distinct = _distinct_lines(spark, source, max_files_per_trigger)
     classified = classify_lines(distinct.select("line"))
 
     good_writer = batch_partition_writer(f"{out}/records")
@@ -51,19 +46,19 @@ def run_log_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 
 def ingested_records(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/records").select(
-        "ip", "date", "status", "method", "url", "ts")
+    return read_written(spark, f"{out}/records",
+                        "ip string, date string, status int, method string, url string, ts timestamp")
 
 
 def run_hourly_hits(spark: SparkSession, source: str, out: str, checkpoint: str,
-                    max_files_per_trigger: int | None = 1, dedupe_horizon: str | None = None) -> None:
+                    max_files_per_trigger: int | None = None) -> None:
     """Hits per event-time hour, updated as (late) lines arrive.
 
     Hour counts are kept in state without a watermark so lines arriving days
     late still correct their hour; each batch appends the changed hours to the
     ``out`` update table.
     """
-    distinct = _distinct_lines(spark, source, max_files_per_trigger, dedupe_horizon)
+    distinct = _distinct_lines(spark, source, max_files_per_trigger)
     parsed = parse_access_log(distinct.select("line")).where(F.col("ts").isNotNull())
     hourly = parsed.groupBy(F.window("ts", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("hits"))
@@ -76,4 +71,5 @@ def run_hourly_hits(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 def hourly_hits(spark: SparkSession, out: str) -> DataFrame:
     """``window_start, hits``: the current hour counts."""
-    return latest_by_key(spark.read.parquet(out), "window_start", "hits")
+    return latest_by_key(read_written(
+        spark, out, "window_start timestamp, hits bigint, batch_id bigint"), "window_start", "hits")

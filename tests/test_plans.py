@@ -4,6 +4,7 @@ partial aggregation, partial version limits and no single-task sorts."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -15,10 +16,10 @@ from kiln.plans import cells, corpus, logs, records
 from kiln.sources.tables import read_table
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -59,7 +60,10 @@ def test_no_cross_joins_or_single_partition_exchanges(spark, root):
         text = plan(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
         if name not in ("top_client_ips", "scan_page"):
-            assert "SinglePartition" not in text or "HashAggregate" in text, name
+            # What one task gathers is a partial sum or a partial top list of each task.
+            rows = plan(df, "simple").splitlines()
+            for gathered in (below for row, below in zip(rows, rows[1:]) if "Exchange SinglePartition" in row):
+                assert re.search(r"partial_|Limit", gathered), (name, gathered)
 
 
 def test_key_predicates_reach_the_scan(spark, root):
@@ -85,10 +89,10 @@ def test_version_limit_is_partial_before_shuffle(spark, root):
 def test_global_numbering_has_no_unpartitioned_window(spark, root):
     lines = read_table(spark, root, "score_lines")
     text = plan(R.score_ranking(lines))
-    # The sorted distinct rows are range-partitioned and checkpointed first;
-    # the running sums are windows per range partition.
+    # The sorted rows are range-partitioned and checkpointed first; the only
+    # window adds up the sizes of the ranges.
     assert "row_number()" not in text
-    assert "windowspecdefinition(_pid" in text
+    assert text.count("windowspecdefinition(") == text.count("windowspecdefinition(_range") > 0
 
 
 def test_days_do_not_depend_on_session_time_zone(spark, root):

@@ -54,10 +54,10 @@ def test_score_ranking_order_and_bad_lines(spark):
 
 
 def test_number_rows_splits_hot_values(spark):
-    # One value repeated far beyond the expansion chunk is numbered in chunks.
+    # Rows that repeat one value spread over several ranges.
     values = [("b",)] * 25 + [("a",)] * 3 + [("c",)]
     df = spark.createDataFrame(values, "v string")
-    got = sorted((r.pos, r.v) for r in number_rows(df, [F.asc("v")], chunk=4).collect())
+    got = sorted((r.pos, r.v) for r in number_rows(df, [F.asc("v")], partitions=4).collect())
     assert got == [(i + 1, v) for i, v in enumerate(sorted(v for (v,) in values))]
 
 

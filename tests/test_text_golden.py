@@ -105,7 +105,6 @@ def test_file_readers_on_real_files(spark, tmp_path):
     got = sorted((r.file_name, r.line) for r in lines.collect())
     assert got == [("a.txt", "hello henan"), ("a.txt", "hello world"), ("s p.txt", "one"), ("s p.txt", "two")]
     small = FS.read_small_files(spark, str(root), max_bytes=5)
-    assert sorted(r.file_name for r in small.collect()) == ["a.txt", "txt_b.log"] or \
-        sorted(r.file_name for r in small.where(F.col("size") < 5).collect()) == ["txt_b.log"]
+    assert sorted(r.file_name for r in small.collect()) == ["txt_b.log"]
     small = FS.read_small_files(spark, str(root), max_bytes=100)
     assert sorted(r.file_name for r in small.collect()) == ["a.txt", "exact.txt", "s p.txt", "txt_b.log"]
