@@ -39,7 +39,9 @@ SPARE = 3
 #: Cost of filing a set in one inverted list and scanning it, in subsets filed.
 LIST_COST = 8
 #: Sizes within this ratio share one number of parts.
-CLASS_RATIO = 1.2
+CLASS_RATIO = 1.5
+#: Sets that a task remembers having filed, so that it files copies once.
+REMEMBERED = 200_000
 #: Members of a list compared at once; longer lists are compared block by block.
 BLOCK = 1024
 
@@ -255,11 +257,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     shared_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", text_key().alias("text_key"))
 
+    known: set[int] = set()  # each task starts with its own
+
     def filed(batch: pa.RecordBatch) -> pa.RecordBatch:
         filing, rows = SizeAwareFiling(percent), []
+        if len(known) > REMEMBERED:
+            known.clear()
         for ngrams in ngram_sets(texts_of(batch), words):
-            node = mix(ngrams, 31).sum(dtype=np.uint64)
-            rows.append((len(ngrams), signed(node[None])[0], signed(filing.keys(ngrams)), parity(ngrams) if len(ngrams) else b""))
+            node = int(signed(mix(ngrams, 31).sum(dtype=np.uint64, keepdims=True))[0])
+            keys = filing.keys(ngrams if node not in known else ngrams[:0])
+            known.add(node)
+            rows.append((len(ngrams), node, signed(keys), parity(ngrams) if len(ngrams) else b""))
         sizes, nodes, keys, bitmaps = zip(*rows, strict=True) if rows else ([], [], [], [])
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
@@ -274,15 +282,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
             names=["node", "ngrams"])
 
     every = map_rows(docs, filed, "doc_id bigint, text_key bigint, size bigint, node bigint, keys array<bigint>, bitmap binary").checkpoint()
-    distinct = every.where("size > 0").dropDuplicates(["node"])
     same_key = Window.partitionBy("key")
-    met = (distinct.select("node", F.explode("keys").alias("key"))
+    met = (every.select("node", F.explode("keys").alias("key")).repartition("key").distinct()
            .select("node", F.count(F.lit(1)).over(same_key).alias("members"), F.bit_xor("node").over(same_key).alias("list"))
            .where("members > 1").distinct())  # linked sets meet in many lists with the same members
     about = every.where("size > 0").groupBy("node").agg(F.first("size").alias("size"), F.first("bitmap").alias("bitmap"),
                                                         F.min("doc_id").alias("doc_id"))
     lists = met.join(about, "node").checkpoint()
-    sets = (map_rows(lists.select("doc_id").distinct().join(docs, "doc_id").select("text"), hashed,
+    ids = lists.select(F.col("doc_id").alias("_id")).distinct()
+    sets = (map_rows(docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text"), hashed,
                      "node bigint, ngrams array<bigint>").dropDuplicates(["node"]).checkpoint())
 
     first = linked(scan_lists(lists.withColumn("label", F.lit(None).cast("bigint")), percent), sets, percent).checkpoint()
@@ -294,13 +302,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     joined = (every.select("doc_id", "text_key", "size", "node").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     smallest = (joined.where("size > 0").groupBy("component")
-                .agg(F.min(F.struct("doc_id", "text_key")).alias("first")))
+                .agg(F.min(order).alias("first")))
     alone = F.col("first").isNull()
     return (joined.join(smallest, "component", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
                     F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"), "text_key",
-                    (alone | F.struct("doc_id", "text_key").eqNullSafe(F.col("first"))).alias("is_first")))
+                    (alone | order.eqNullSafe(F.col("first"))).alias("is_first")))
 
 
 def text_key() -> Column:
