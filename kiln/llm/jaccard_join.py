@@ -281,19 +281,23 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
             [pa.array(signed(nodes)), pa.array([signed(ngrams) for ngrams in sets], pa.list_(pa.int64()))],
             names=["node", "ngrams"])
 
-    every = map_rows(docs, filed, "doc_id bigint, text_key bigint, size bigint, node bigint, keys array<bigint>, bitmap binary").checkpoint()
+    filing = map_rows(docs, filed, "doc_id bigint, text_key bigint, size bigint, node bigint, keys array<bigint>, bitmap binary")
+    every = filing.drop("keys").checkpoint()  # the keys take far more room than time
     same_key = Window.partitionBy("key")
-    met = (every.select("node", F.explode("keys").alias("key")).repartition("key").distinct()
+    met = (filing.select("node", F.explode("keys").alias("key")).repartition("key").distinct()
            .select("node", F.count(F.lit(1)).over(same_key).alias("members"), F.bit_xor("node").over(same_key).alias("list"))
            .where("members > 1").distinct())  # linked sets meet in many lists with the same members
     about = every.where("size > 0").groupBy("node").agg(F.first("size").alias("size"), F.first("bitmap").alias("bitmap"),
                                                         F.min("doc_id").alias("doc_id"))
     lists = met.join(about, "node").checkpoint()
-    ids = lists.select(F.col("doc_id").alias("_id")).distinct()
+    pairs = scan_lists(lists.withColumn("label", F.lit(None).cast("bigint")), percent).checkpoint()
+    # The second scan can only find sets that have a pair here, so the others' n-grams are never needed.
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ids = lists.join(ends, "node", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
     sets = (map_rows(docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text"), hashed,
                      "node bigint, ngrams array<bigint>").dropDuplicates(["node"]).checkpoint())
 
-    first = linked(scan_lists(lists.withColumn("label", F.lit(None).cast("bigint")), percent), sets, percent).checkpoint()
+    first = linked(pairs, sets, percent).checkpoint()
     labels = connected_components(first)
     labelled = (lists.join(labels.withColumnRenamed("component", "label"), "node", "left")
                 .withColumn("label", F.coalesce("label", "node")))
