@@ -4,9 +4,11 @@ Sets are joined by their size. A *light* set meets its partners through fixed-si
 subsets: two sets that differ in one n-gram share the smaller set, so each set is
 filed under itself and under every subset that lacks one n-gram. A *heavy* set
 would need too many subsets. Its n-grams are dealt into parts by hash, and it is
-filed in one inverted list per part. Sets that differ in d n-grams agree in all
-parts but d, so with more parts than allowed differences linked sets meet in a
-list. The boundary is the size up to which subsets cost less than lists.
+filed in one inverted list for each of its d + 1 largest parts, d being the number
+of n-grams in which linked sets may differ. Such sets agree in all parts but d, so
+the largest part in which they agree is among the d + 1 largest of both. Small
+parts, which unrelated texts share with any common passage, need no list. The
+boundary is the size up to which subsets cost less than lists.
 
 Scanning the lists then compares parity bitmaps of the sets, which never
 overstate a difference, and keeps from each list a spanning forest of the pairs
@@ -34,8 +36,8 @@ from kiln.llm.components import connected_components
 from kiln.session import shared_root
 from kiln.sources.tables import read_table
 
-#: Parts beyond the allowed differences, so that linked sets also agree in a part with n-grams.
-SPARE = 3
+#: Parts for each list that a set is filed in; more leave out more of the small parts.
+PARTS_PER_LIST = 1.6
 #: Cost of filing a set in one inverted list and scanning it, in subsets filed.
 LIST_COST = 8
 #: Sizes within this ratio share one number of parts.
@@ -94,8 +96,8 @@ class SizeAwareFiling:
     def __init__(self, percent: int):
         self.percent = percent
         self.light = 0
-        while comb(self.light + 1, min(self.differences(self.light + 1), 2)) <= LIST_COST * self.parts(self.light + 1) \
-                and self.differences(self.light + 1) <= 1:
+        while self.differences(self.light + 1) <= 1 and \
+                comb(self.light + 1, self.differences(self.light + 1)) <= LIST_COST * self.lists(self.light + 1):
             self.light += 1
         self.classes = [self.light + 1]
 
@@ -103,8 +105,8 @@ class SizeAwareFiling:
         """The most n-grams in which a set of this size and a larger linked one differ."""
         return smaller * (100 - self.percent) // self.percent
 
-    def parts(self, smaller: int) -> int:
-        return self.differences(smaller) + 1 + SPARE
+    def lists(self, smaller: int) -> int:
+        return self.differences(smaller) + 1
 
     def keys(self, ngrams: np.ndarray) -> np.ndarray:
         size, found = len(ngrams), []
@@ -118,21 +120,19 @@ class SizeAwareFiling:
             largest = self.classes[number + 1] - 1  # of the smaller sets that this class serves
             if self.percent * size > 100 * largest:
                 break
-            allowed, n = self.differences(largest), self.parts(largest)
+            lists = self.lists(largest)
+            n = int(lists * PARTS_PER_LIST) + 1
             part = (ngrams % np.uint64(n)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            heads = np.flatnonzero(np.diff(part[order], prepend=-1))
-            sums, filled = np.add.reduceat(scattered[order], heads), part[order][heads]
-            if n - len(filled) >= n - allowed:  # all parts in which it agrees with a partner may be empty
-                empty = np.setdiff1d(np.arange(n), filled)
-                sums, filled = np.append(sums, np.zeros(len(empty), np.uint64)), np.append(filled, empty)
-            found.append(mix(sums ^ mix(filled.astype(np.uint64), 13 + number)))
+            sums = np.zeros(n, np.uint64)
+            np.add.at(sums, part, scattered)
+            contents = mix(sums ^ mix(np.arange(n, dtype=np.uint64), 13 + number))
+            found.append(contents[np.lexsort((contents, -np.bincount(part, minlength=n)))[:lists]])
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
 def parity(ngrams: np.ndarray) -> bytes:
-    """Bits that flip with each n-gram; two to four for each, their number a power of two."""
-    bits = max(64, 1 << (2 * len(ngrams) - 1).bit_length())
+    """Bits that flip with each n-gram; one to two for each, their number a power of two."""
+    bits = max(64, 1 << (len(ngrams) - 1).bit_length())
     places = (mix(ngrams, 21) & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).tobytes()
 
@@ -289,11 +289,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
            .where("members > 1").distinct())  # linked sets meet in many lists with the same members
     about = every.where("size > 0").groupBy("node").agg(F.first("size").alias("size"), F.first("bitmap").alias("bitmap"),
                                                         F.min("doc_id").alias("doc_id"))
-    lists = met.join(about, "node").checkpoint()
-    pairs = scan_lists(lists.withColumn("label", F.lit(None).cast("bigint")), percent).checkpoint()
+    lists = met.checkpoint()  # without bitmaps, which take most room once they are dealt by list
+    unlabelled = lists.withColumn("label", F.lit(None).cast("bigint"))
+    pairs = scan_lists(unlabelled.join(about, "node"), percent).checkpoint()
     # The second scan can only find sets that have a pair here, so the others' n-grams are never needed.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = lists.join(ends, "node", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
+    ids = about.join(ends, "node", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
     sets = (map_rows(docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text"), hashed,
                      "node bigint, ngrams array<bigint>").dropDuplicates(["node"]).checkpoint())
 
@@ -301,7 +302,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     labels = connected_components(first)
     labelled = (lists.join(labels.withColumnRenamed("component", "label"), "node", "left")
                 .withColumn("label", F.coalesce("label", "node")))
-    second = linked(scan_lists(labelled, percent), sets, percent)
+    # Only lists that still hold several components can join any.
+    mixed = labelled.groupBy("list").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    rest = labelled.join(mixed, "list", "left_semi").join(about, "node")
+    second = linked(scan_lists(rest, percent), sets, percent)
     groups = connected_components(first.union(second))
 
     joined = (every.select("doc_id", "text_key", "size", "node").join(groups, "node", "left")

@@ -210,3 +210,16 @@ def test_mixed_texts_hold_the_words_taken(docs):
     taken = sum(r.taken for r in source_mixing.mix_sources(sizes).collect())
     texts = [r.text for r in source_mixing.mixed_documents(docs).collect()]
     assert sum(len(re.findall("[^\x20\x09-\x0D]+", text)) for text in texts) == taken
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_always_share_a_list(percent):
+    rng = np.random.default_rng(percent)
+    filing = jaccard_join.SizeAwareFiling(percent)
+    for _ in range(2000):
+        one = np.unique(rng.integers(0, 1 << 63, int(rng.integers(1, 300))).astype(np.uint64))
+        lost, new = rng.integers(0, len(one) // 8 + 2, 2)
+        other = np.union1d(rng.permutation(one)[lost:], rng.integers(0, 1 << 63, new).astype(np.uint64))
+        shared = len(np.intersect1d(one, other))
+        if shared and 100 * shared >= percent * (len(one) + len(other) - shared):
+            assert len(np.intersect1d(filing.keys(one), filing.keys(other)))
