@@ -8,7 +8,7 @@ or agent are different requests).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.logs import integer_status, log_instant, log_parts, part, utc_date
@@ -62,9 +62,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("line").distinct()
 
 
-def hits(lines: DataFrame) -> DataFrame:
-    """Parsed distinct lines: ``ip, date, status, method, url, ts``."""
-    return parse_access_log(distinct_lines(lines))
+def hits(lines: DataFrame, *fields: str) -> DataFrame:
+    """``fields`` (of ip, date, status, method, url, ts) of every distinct raw line that parses.
+
+    Lines are told apart by their digest, so that no whole line is shuffled.
+    """
+    digest = F.unhex(F.sha2("line", 256)).alias("_line")
+    return parse_access_log(lines, keep=("line",)).select(digest, *fields).distinct().select(*fields)
 
 
 def clean_records(lines: DataFrame, keep_line: bool = False) -> DataFrame:
@@ -91,7 +95,7 @@ def sorted_text_records(lines: DataFrame) -> DataFrame:
 
 
 def hits_per_status(lines: DataFrame) -> DataFrame:
-    return hits(lines).groupBy("status").agg(F.count(F.lit(1)).alias("hits"))
+    return hits(lines, "status").groupBy("status").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def hits_per_day(lines: DataFrame) -> DataFrame:
@@ -100,7 +104,7 @@ def hits_per_day(lines: DataFrame) -> DataFrame:
     Hits are first counted per (day, client), so distinct clients need no
     separate distinct aggregation.
     """
-    per_client = (hits(lines).where(F.col("ts").isNotNull())
+    per_client = (hits(lines, "ip", "ts").where(F.col("ts").isNotNull())
                   .groupBy(utc_date("ts").alias("day"), "ip").agg(F.count(F.lit(1)).alias("n")))
     return per_client.groupBy("day").agg(F.sum("n").cast("bigint").alias("hits"),
                                          F.count(F.lit(1)).alias("clients"))
@@ -108,13 +112,13 @@ def hits_per_day(lines: DataFrame) -> DataFrame:
 
 def approx_clients_per_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``day, approx_clients``: HyperLogLog++ estimate of distinct clients."""
-    return (hits(lines).where(F.col("ts").isNotNull())
+    return (hits(lines, "ip", "ts").where(F.col("ts").isNotNull())
             .groupBy(utc_date("ts").alias("day"))
             .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("approx_clients")))
 
 
 def top_urls(lines: DataFrame, k: int = 20) -> DataFrame:
-    counts = hits(lines).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
+    counts = hits(lines, "url").groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
     return top_k(counts, [F.desc("hits"), F.asc("url")], k)
 
 
@@ -123,7 +127,7 @@ def top_client_ips(lines: DataFrame, k: int = 10) -> DataFrame:
 
     The grand total is a one-row aggregate used as a scalar subquery.
     """
-    h = hits(lines)
+    h = hits(lines, "ip")
     counts = h.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
     top = top_k(counts, [F.desc("hits"), F.asc("ip")], k)
     total = h.agg(F.count(F.lit(1))).scalar()
@@ -134,11 +138,31 @@ def error_rate_per_url(lines: DataFrame) -> DataFrame:
     """``url, hits, errors, error_rate``: errors are statuses 500 to 599."""
     status = integer_status("status")
     err = F.when(status.between(500, 599), 1).otherwise(0)
-    agg = hits(lines).groupBy("url").agg(
+    agg = hits(lines, "url", "status").groupBy("url").agg(
         F.count(F.lit(1)).alias("hits"), F.sum(err).cast("bigint").alias("errors"))
     return agg.withColumn("error_rate", F.col("errors") / F.col("hits"))
 
 
+def visits(lines: DataFrame, pause: int = 1800) -> DataFrame:
+    """``ip, started_at, ended_at, hits, entry_url`` of every client's visits.
+
+    A visit ends where its client pauses for more than ``pause`` seconds. Hits are
+    first summed up in time slots of that length, in which no pause can end a
+    visit, so that the busiest client costs one row per slot, not one per hit.
+    """
+    slots = (hits(lines, "ip", "ts", "url").where(F.col("ts").isNotNull())
+             .groupBy("ip", F.floor(F.unix_seconds("ts") / pause).alias("slot"))
+             .agg(F.min(F.struct("ts", "url")).alias("entry"), F.max("ts").alias("ended_at"),
+                  F.count(F.lit(1)).alias("hits")))
+    by_time = Window.partitionBy("ip").orderBy("slot")
+    gap = F.unix_seconds("entry.ts") - F.unix_seconds(F.lag("ended_at").over(by_time))
+    numbered = (slots.withColumn("fresh", F.when(gap <= pause, 0).otherwise(1))
+                .withColumn("visit", F.sum("fresh").over(by_time)))
+    return numbered.groupBy("ip", "visit").agg(
+        F.min("entry").alias("entry"), F.max("ended_at").alias("ended_at"), F.sum("hits").alias("hits")).select(
+        "ip", F.col("entry.ts").alias("started_at"), "ended_at", "hits", F.col("entry.url").alias("entry_url"))
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """``line, copies, files`` for raw lines present in more than one row."""
     return (lines.groupBy("line")

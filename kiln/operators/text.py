@@ -58,6 +58,20 @@ def word_file_counts(files: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def search(postings: DataFrame, n_files: Column, words: tuple[str, ...]) -> DataFrame:
+    """``file_path, matched, score`` of the files that hold any of ``words``.
+
+    ``postings`` are rows of ``word_file_counts`` over ``n_files`` files. A word
+    counts the more, the fewer files hold it.
+    """
+    found = postings.where(F.col("word").isin(sorted(set(words))))
+    telling = (found.groupBy("word").agg(F.count(F.lit(1)).alias("_holders"))
+               .select("word", F.ln(n_files / F.col("_holders")).alias("_weight")))
+    weighed = found.join(F.broadcast(telling), "word")  # one row per search word
+    return weighed.groupBy("file_path").agg(F.count(F.lit(1)).cast("int").alias("matched"),
+                                            F.sum(F.col("cnt") * F.col("_weight")).alias("score"))
+
+
 def inverted_index(files: DataFrame, distinct: bool = False) -> DataFrame:
     """``word, postings``: the paths a word occurs in, sorted and comma-joined.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kiln.functions.cellbytes import text_value
 from kiln.operators import cells as C
 from kiln.operators.pairs import good_people, lines_named
-from kiln.session import exists, workspace, write_marker
+from kiln.session import exists, read_written, workspace, write_marker
 from kiln.sources.tables import read_table
 
 PEOPLE, T1, TEACHER = "people", "t1", "staff:teacher"
@@ -172,13 +172,42 @@ def secondary_index_latest(spark: SparkSession, root: str) -> DataFrame:
     return C.latest_writer(_age_index(spark, root))
 
 
+def _with_names(spark: SparkSession, root: str, people: DataFrame) -> DataFrame:
+    """``people`` with their latest ``name``; only changes to these rows are resolved."""
+    theirs = changes(spark, root, PEOPLE).join(people.select("row_key"), "row_key", "left_semi")
+    names = C.latest_cells(theirs, families(spark, root), C.column_filter([("info", "name")]))
+    return people.join(names.select("row_key", text_value("value").alias("name")), "row_key", "left")
+
+
 def rows_by_indexed_value(spark: SparkSession, root: str,
                           ages: tuple[str, ...] = ("18", "42")) -> DataFrame:
-    hits = _age_index(spark, root).where(F.col("index_key").isin(list(ages)))
-    names = latest(spark, root, PEOPLE, put_filter=C.column_filter([("info", "name")]))
-    names = names.select("row_key", text_value("value").alias("name"))
-    return (hits.select("row_key", F.col("index_key").alias("age"))
-            .join(names, "row_key", "left").select("row_key", "age", "name"))
+    """``row_key, age, name`` of the people of these ages, found in the stored index."""
+    people = secondary_index(spark, root).where(F.col("index_key").isin(list(ages)))
+    return _with_names(spark, root, people.select("row_key", F.col("index_key").alias("age")))
+
+
+def write_age_ranges(spark: SparkSession, root: str, out: str) -> None:
+    """Write people's ages as numbers to the new folder ``out``, in ranges of age.
+
+    Only ages in plain digits without a leading zero count as numbers.
+    """
+    age = F.when(F.col("index_key").rlike(r"^(?:0|[1-9][0-9]*)\z"), F.col("index_key").try_cast("int"))
+    (_age_index(spark, root).select(age.alias("age"), "row_key").where("age IS NOT NULL")
+     .repartitionByRange("age", "row_key").sortWithinPartitions("age", "row_key").write.parquet(out))
+
+
+def index_lookup_by_range(spark: SparkSession, root: str, low: int = 18, high: int = 29,
+                          index: str | None = None) -> DataFrame:
+    """``row_key, age, name`` of the people aged ``low`` to ``high``.
+
+    They are found in the folder ``index`` that ``write_age_ranges`` wrote; without
+    one it is written first.
+    """
+    if index is None:
+        index = workspace(spark, "age_ranges")
+        write_age_ranges(spark, root, index)
+    people = read_written(spark, index, "age int, row_key string").where(F.col("age").between(low, high))
+    return _with_names(spark, root, people).select("row_key", "age", "name")
 
 
 def count_live_rows(spark: SparkSession, root: str) -> DataFrame:

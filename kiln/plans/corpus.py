@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import text as T
-from kiln.session import workspace
-from kiln.sinks.counter import CounterTable, create_catalog_counter, publish
+from kiln.session import read_written, workspace
+from kiln.sinks.counter import CounterTable, new_counter, publish
 from kiln.sinks.text import read_key_counts, write_by_initial, write_text
+from kiln.sources import files as source_files
 from kiln.sources.tables import read_table
 
 
@@ -79,6 +80,40 @@ def word_count_to_text(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.text(out)
 
 
+def word_count_of_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Count the words of all text files under ``folder``, of whatever size.
+
+    Writes ``word TAB cnt`` lines to the new folder ``out`` and returns them as
+    ``word, cnt``. Fails if ``out`` exists, or if a file's name would make Spark
+    pass over it.
+    """
+    skipped = source_files.hidden_files(spark, folder)
+    if skipped:
+        raise ValueError(f"{len(skipped)} files would be left out for their names, such as {skipped[0]}")
+    write_text(T.word_count(source_files.read_lines(spark, folder), "line"), out)
+    return read_key_counts(spark, out)
+
+
+def write_search_index(files: DataFrame, out: str) -> None:
+    """Write the words, files and counts of ``files``, in order of words, to the new folder ``out``."""
+    (T.word_file_counts(files).repartitionByRange("word", "file_path").sortWithinPartitions("word", "file_path")
+     .write.parquet(f"{out}/postings"))
+    files.agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{out}/files")
+
+
+def search_files(spark: SparkSession, root: str, words: tuple[str, ...] = ("stra\u00dfe", "e-mail", "9am"),
+                 index: str | None = None) -> DataFrame:
+    """Files that hold any of ``words``, scored, from the stored index in the folder ``index``.
+
+    Without one the index is written first.
+    """
+    if index is None:
+        index = workspace(spark, "search_index")
+        write_search_index(corpus(spark, root), index)
+    postings = read_written(spark, f"{index}/postings", "word string, file_path string, cnt bigint")
+    return T.search(postings, spark.read.schema("n bigint").parquet(f"{index}/files").scalar(), words)
+
+
 def word_count_by_initial(spark: SparkSession, root: str) -> DataFrame:
     """Counts written as two word-sorted ``word TAB cnt`` outputs by initial.
 
@@ -131,10 +166,7 @@ def line_count_publish(spark: SparkSession, root: str, counter_id: str = "corpus
     new Parquet-backed catalog table under the session's shared folder. Returns
     ``counter_id, total``.
     """
-    if counter is None:
-        location = workspace(spark, "counters")
-        counter = create_catalog_counter(spark, "kiln_counters_" + location.rsplit("-", 1)[-1], location)
-    return publish(spark, counter, counter_id, run_id or "run-1", T.line_count(corpus(spark, root)))
+    return publish(spark, counter or new_counter(spark), counter_id, run_id or "run-1", T.line_count(corpus(spark, root)))
 
 
 def _read_tab_pairs(spark: SparkSession, path: str, key: str, value: str,
@@ -171,6 +203,10 @@ INVERTED_INDEX_DISTINCT_SQL = (
     "SELECT word, string_agg(file_path, ',' ORDER BY file_path) AS postings, "
     f"count(*)::BIGINT AS n_files FROM (SELECT DISTINCT word, file_path FROM ({TOKENS_SQL})) "
     "GROUP BY word")
+SEARCH_FILES_SQL = (
+    "SELECT file_path, count(*)::INTEGER AS matched, sum(cnt * ln((SELECT count(*) FROM text_files) / n_files)) AS score "
+    f"FROM (SELECT *, count(*) OVER (PARTITION BY word) AS n_files FROM ({WORD_FILE_COUNTS_SQL}) "
+    "WHERE word IN ('stra\u00dfe', 'e-mail', '9am')) GROUP BY file_path")
 TOP_WORDS_SQL = (f"SELECT word, cnt, rank::INTEGER AS rank FROM (SELECT word, cnt, row_number() "
                  f"OVER (ORDER BY cnt DESC, word) AS rank FROM ({WORD_COUNT_SQL})) WHERE rank <= 100")
 FILE_LINE_COUNTS_SQL = (

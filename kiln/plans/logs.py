@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.logs import LOG_PATTERN, utc_date
 from kiln.operators import logs as L
 from kiln.session import read_written, workspace
+from kiln.sinks.counter import CounterTable, new_counter, publish_runs
 from kiln.sinks.text import write_sorted_text
+from kiln.sinks.versions import read_newest, write_version
 from kiln.sources.tables import read_table
 
 RECORD_COLS = ("ip", "date", "status", "method", "url")
 RECORDS = "ip string, date string, status int, method string, url string"
 DAY_RECORDS = f"{RECORDS}, ts timestamp, day date"
+VISITS = "ip string, started_at timestamp, ended_at timestamp, hits bigint, entry_url string"
 LOADED = f"line string, {RECORDS}, ts timestamp, batch date"
 
 
@@ -149,6 +152,31 @@ def error_rate_per_url(spark: SparkSession, root: str) -> DataFrame:
     return L.error_rate_per_url(log_lines(spark, root))
 
 
+def client_visits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole job: every client's visits, written to the folder ``out`` in place
+    of an earlier output. Without one they go to a new folder."""
+    out = out or workspace(spark, "client_visits")
+    write_version(L.visits(log_lines(spark, root)), out)
+    return read_newest(spark, out, VISITS)
+
+
+def publish_daily_line_counts(spark: SparkSession, root: str, counter: CounterTable | None = None,
+                              counter_id: str = "log_lines") -> DataFrame:
+    """Add each day's shipped lines to ``counter``, once per day (UTC date of arrival).
+
+    Days that the counter already holds add nothing. Returns ``run_id`` (the date),
+    ``lines`` and ``total``, the counter after that day. Without a counter the days
+    go to a new one.
+    """
+    counter = counter or new_counter(spark)
+    per_day = (log_lines(spark, root).groupBy(utc_date("received_at").cast("string").alias("run_id"))
+               .agg(F.count(F.lit(1)).alias("delta")))
+    publish_runs(spark, counter, counter_id, per_day)
+    runs = counter.read(spark).where(F.col("counter_id") == counter_id)  # one row per day
+    return runs.select("run_id", F.col("delta").alias("lines"),
+                       F.sum("delta").over(Window.orderBy("run_id")).alias("total"))
+
+
 def duplicate_log_lines(spark: SparkSession, root: str) -> DataFrame:
     return L.duplicate_lines(log_lines(spark, root))
 
@@ -209,4 +237,12 @@ LATE_LOG_LINES_SQL = (
     f"SELECT log_file, line, ts, received_at, floor((epoch_us(received_at) - epoch_us(ts)) / 1000000)::BIGINT "
     f"AS lag_seconds FROM (SELECT log_file, line, received_at, {_PARSED_COLS} FROM access_log_lines "
     f"WHERE regexp_matches(line, {_RX})) WHERE ts IS NOT NULL AND epoch_us(received_at) - epoch_us(ts) > 3600000000")
+CLIENT_VISITS_SQL = (
+    f"SELECT ip, min(ts) AS started_at, max(ts) AS ended_at, count(*)::BIGINT AS hits, first(url ORDER BY ts, url) "
+    "AS entry_url FROM (SELECT *, sum(fresh) OVER (PARTITION BY ip ORDER BY ts, line) AS visit FROM (SELECT *, "
+    "CASE WHEN epoch(ts) - epoch(lag(ts) OVER (PARTITION BY ip ORDER BY ts, line)) <= 1800 THEN 0 ELSE 1 END AS fresh "
+    f"FROM ({_HITS}) WHERE ts IS NOT NULL)) GROUP BY ip, visit")
+DAILY_LINE_COUNTS_SQL = (
+    "SELECT run_id, lines, sum(lines) OVER (ORDER BY run_id)::BIGINT AS total FROM (SELECT "
+    "strftime(received_at::DATE, '%Y-%m-%d') AS run_id, count(*)::BIGINT AS lines FROM access_log_lines GROUP BY 1)")
 SQL_COUNT_SQL = "SELECT count(*)::BIGINT AS num FROM access_log_lines"

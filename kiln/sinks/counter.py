@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.session import workspace
+
 COUNTER_SCHEMA = "counter_id string, run_id string, delta bigint"
 
 
@@ -44,16 +46,25 @@ def create_catalog_counter(spark: SparkSession, table: str, location: str) -> Co
     return CounterTable(table)
 
 
+def new_counter(spark: SparkSession) -> CounterTable:
+    """An empty counter table in a new folder of the session's shared folder."""
+    location = workspace(spark, "counters")
+    return create_catalog_counter(spark, "kiln_counters_" + location.rsplit("-", 1)[-1], location)
+
+
+def publish_runs(spark: SparkSession, counter: CounterTable, counter_id: str, deltas: DataFrame) -> None:
+    """Record ``deltas`` (run_id, delta) of all runs that are not yet recorded."""
+    seen = counter.read(spark).where(F.col("counter_id") == counter_id).select("run_id")
+    counter.append(deltas.join(seen, "run_id", "left_anti").select(
+        F.lit(counter_id).alias("counter_id"), "run_id", F.col("delta").cast("bigint").alias("delta")))
+
+
 def publish(spark: SparkSession, counter: CounterTable, counter_id: str, run_id: str,
             value: DataFrame) -> DataFrame:
     """Record ``value`` (a one-row, one-column DataFrame) as the run's delta
     unless the run is already recorded; return ``counter_id, total``."""
-    delta = value.select(F.lit(counter_id).alias("counter_id"), F.lit(run_id).alias("run_id"),
-                         F.col(value.columns[0]).cast("bigint").alias("delta"))
-    seen = counter.read(spark).where(
-        (F.col("counter_id") == counter_id) & (F.col("run_id") == run_id)).select("counter_id", "run_id")
-    new = delta.join(seen, ["counter_id", "run_id"], "left_anti")
-    counter.append(new.select("counter_id", "run_id", "delta"))
+    publish_runs(spark, counter, counter_id,
+                 value.select(F.lit(run_id).alias("run_id"), F.col(value.columns[0]).alias("delta")))
     return total(spark, counter, counter_id)
 
 

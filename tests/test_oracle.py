@@ -50,6 +50,9 @@ CASES = {
     "error_rate_per_url": (logs.error_rate_per_url, logs.ERROR_RATE_PER_URL_SQL),
     "duplicate_log_lines": (logs.duplicate_log_lines, logs.DUPLICATE_LOG_LINES_SQL),
     "late_log_lines": (logs.late_log_lines, logs.LATE_LOG_LINES_SQL),
+    "client_visits": (logs.client_visits, logs.CLIENT_VISITS_SQL),
+    "publish_daily_line_counts": (logs.publish_daily_line_counts, logs.DAILY_LINE_COUNTS_SQL),
+    "search_files": (corpus.search_files, corpus.SEARCH_FILES_SQL),
     "sql_count": (logs.sql_count, logs.SQL_COUNT_SQL),
     "parse_pair_lines": (pairs.parse_pair_lines, pairs.PARSE_PAIR_LINES_SQL),
     "pairs_to_parquet": (pairs.pairs_to_parquet, pairs.PAIRS_TO_PARQUET_SQL),

@@ -4,14 +4,16 @@ import datetime
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kiln.functions.fields import whole_number
 from kiln.operators.pairs import bad_people
 from kiln.plans import cells, corpus, logs, records
 from kiln.session import workspace
-from kiln.sinks.counter import create_catalog_counter
+from kiln.sinks.counter import create_catalog_counter, new_counter
 from kiln.sources.files import hidden_files, read_lines_with_source
+from kiln.sources.tables import SCHEMAS
 
 DAY = datetime.date(2026, 3, 4)
 
@@ -82,3 +84,49 @@ def test_file_names_with_plus_and_hidden_files(spark, tmp_path):
         (tmp_path / name).write_text("x\n")
     assert [r.file_name for r in read_lines_with_source(spark, str(tmp_path)).collect()] == ["a+b c%.txt"]
     assert [name.rsplit("/", 1)[-1] for name in hidden_files(spark, str(tmp_path))] == [".note", "_draft.txt"]
+
+
+def test_a_day_counts_once_in_a_lasting_counter(spark, data_dir):
+    counter = new_counter(spark)
+    first, second = (sorted(map(tuple, logs.publish_daily_line_counts(
+        spark, os.path.join(data_dir, "sf0.001"), counter).collect())) for _ in range(2))
+    assert first == second
+    assert first[-1][2] == logs.log_lines(spark, os.path.join(data_dir, "sf0.001")).count()
+
+
+def test_visits_end_after_a_long_pause_and_replace_earlier_ones(spark):
+    # Made-up requests: a pause of 1,800 seconds goes on, one of 1,801 starts a new visit.
+    def table(*requests):
+        folder = workspace(spark, "visits_input")
+        lines = [("a.log", f'203.0.113.9 - - [04/Mar/2026:{time} +0000] "GET {url} HTTP/1.1" 200 5', None)
+                 for time, url in requests]
+        spark.createDataFrame(lines, SCHEMAS["access_log_lines"]).write.parquet(f"{folder}/access_log_lines.parquet")
+        return folder
+
+    out = workspace(spark, "visits")
+    one = table(("10:00:00", "/b"), ("10:00:00", "/a"), ("10:30:00", "/c"), ("11:00:01", "/d"), ("11:00:01", "/d"))
+    got = logs.client_visits(spark, one, out).orderBy("started_at").select("hits", "entry_url").collect()
+    assert [tuple(r) for r in got] == [(3, "/a"), (1, "/d")]
+    assert logs.client_visits(spark, table(("10:00:00", "/z")), out).select("entry_url").collect() == [("/z",)]
+
+
+def test_people_in_an_age_range(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    texts = {(r.row_key, r.qualifier): bytes(r.value).decode(errors="replace")
+             for r in cells.latest_cells(spark, folder).where("table_name = 'people' AND family = 'info'").collect()}
+    want = {(key, int(text), texts.get((key, "name"))) for (key, qualifier), text in texts.items()
+            if qualifier == "age" and text in map(str, range(18, 30))}
+    got = [tuple(r) for r in cells.index_lookup_by_range(spark, folder).collect()]
+    assert want and len(got) == len(want) and set(got) == want
+
+
+def test_a_folder_count_leaves_out_no_file(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a b+.txt").write_text("x y\r\nx\n")
+    counts = corpus.word_count_of_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(map(tuple, counts.collect())) == [("x", 2), ("y", 1)]
+    with pytest.raises(AnalysisException):
+        corpus.word_count_of_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    (tmp_path / "in" / "_c.txt").write_text("z\n")
+    with pytest.raises(ValueError, match="_c.txt"):
+        corpus.word_count_of_folder(spark, str(tmp_path / "in"), str(tmp_path / "other"))
