@@ -327,10 +327,12 @@ def text_key() -> Column:
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, with its columns as they are."""
-    kept = (similar_documents(docs, words, percent).where("is_first")
-            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))
-    return docs.join(kept, same).dropDuplicates(["_id", "_key"]).select(docs.columns)
+    # One key for the join and for repeated rows, so that texts are shuffled once.
+    row = F.xxhash64("doc_id", "text_key").alias("row")
+    kept = similar_documents(docs, words, percent).where("is_first").select(row).distinct()
+    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("bigint").alias("doc_id"), text_key().alias("text_key"))
+    return (whole.select("*", row).join(kept, "row", "left_semi")
+            .dropDuplicates(["row", "doc_id", "text_key"]).select("doc.*"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
