@@ -1,10 +1,11 @@
-"""Mixing of sources to target weights by apportioned blocks of words.
+"""Mixing of whole documents to target weights by apportioned blocks of words.
 
-Documents of a source are laid end to end in a seeded order and cut into blocks
-of equally many words. The Sainte-Laguë method hands the mix's blocks to the
-sources by highest quotients, then each source's blocks to its shards, and a
-shard takes that many blocks from its seeded order. A source that must repeat
-takes all its blocks once or twice and the rest from that order.
+The Sainte-Laguë method hands the mix's blocks of equally many words to the
+sources by highest quotients. Documents of a source are laid end to end in a
+seeded order, and those that lie within the source's blocks come in. Where the
+blocks end inside a document, others of fitting sizes fill the gap, so every
+document is taken whole. A source that must repeat takes all its documents once
+or twice and the rest from that order.
 
 The documents of one shard alone are put in order together, and a source has
 many shards, so no task holds a whole source. Rows with equal id and size are
@@ -87,14 +88,41 @@ def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
             .drop("_most", "_fill", "_rate", "weight"))
 
 
+def gap_fillers(laid: DataFrame) -> DataFrame:
+    """Per source the starts of documents that fill what the whole ones leave of ``_words_more``.
+
+    A few documents of each order of magnitude stand for all that are left. The
+    largest that fit go in first, then one more if that comes nearer.
+    """
+    within = F.col("_start") + F.col("size") <= F.col("_words_more")
+    spare = F.struct("size", "_start")
+    left = (laid.where("size > 0 and _words_more > 0")
+            .groupBy("source_key", "_words_more", F.floor(F.log2("size")), F.pmod("_order", F.lit(4)))
+            .agg(F.sum(F.when(within, F.col("size")).otherwise(0)).alias("_whole"),
+                 F.min(F.when(~within, spare)).alias("_spare"))
+            .groupBy("source_key")
+            .agg((F.first("_words_more") - F.sum("_whole")).alias("gap"),
+                 F.sort_array(F.collect_list("_spare"), asc=False).alias("spares")))
+    nothing = F.struct(F.col("gap").alias("gap"), F.array().cast("array<bigint>").alias("starts"))
+
+    def put_in(done: Column, one: Column) -> Column:
+        return F.when(one["size"] <= done["gap"], F.struct(
+            (done["gap"] - one["size"]).alias("gap"),
+            F.concat(done["starts"], F.array(one["_start"])).alias("starts"))).otherwise(done)
+
+    filled = left.withColumn("_done", F.aggregate("spares", nothing, put_in))
+    nearer = F.filter("spares", lambda one: (one["size"] < 2 * F.col("_done.gap"))
+                      & ~F.array_contains(F.col("_done.starts"), one["_start"]))
+    return filled.select("source_key", F.concat("_done.starts", F.slice(nearer["_start"], -1, 1)).alias("_fillers"))
+
+
 def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, block: int = 32,
                 shards: int = 256, seed: int = 17) -> DataFrame:
-    """Add to every document what the mix takes of it.
+    """Add to every document how often the mix takes it.
 
     ``docs`` needs doc_id, source and size (its words). Added are source_size,
-    target (of the source), copies (of the whole document) and extra (further
-    words, from its start); ``taken`` is their sum in words. The mix holds
-    ``share`` times the words of all documents.
+    target (of the source), copies (of the whole document) and ``taken``, their
+    words. The mix holds about ``share`` times the words of all documents.
     """
     keyed = (docs
              .withColumn("source_key", F.coalesce(F.concat(F.lit("a"), "source"), F.lit("b")))
@@ -104,61 +132,41 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, block: i
     sources = source_targets(parts.groupBy("source_key").agg(F.sum("_words").alias("source_size")), share, most)
     total = Window.partitionBy(F.lit(0)).orderBy("source_key").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = F.ceil(F.col("source_size") / block)
+    words = F.col("quota") * block
     quotas = (apportion(sources.withColumn("_seats", F.round(F.sum("target").over(total) / block).cast("bigint"))
                         .withColumn("_all", F.lit(0)), "source_key", "target", "_seats", ["_all"])
-              .withColumn("copies", F.coalesce(F.least(F.floor(F.col("quota") / F.nullif(blocks, F.lit(0))),
-                                                       F.lit(int(most))), F.lit(0)))
-              .withColumn("_seats", F.when(F.col("copies") < int(most), F.col("quota") - F.col("copies") * blocks)
-                          .otherwise(0))
-              .select("source_key", "source_size", "target", "copies", "_seats"))
-
-    along = Window.partitionBy("source_key").orderBy("_shard")
-    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
-    placed = (parts.join(quotas, "source_key")
-              .withColumn("_from", F.sum("_words").over(along) - F.col("_words"))
-              .withColumn("_first", F.ceil(F.col("_from") / block))
-              .withColumn("_blocks", F.ceil((F.col("_from") + F.col("_words")) / block) - F.col("_first")))
-    chosen = (apportion(placed, "_shard", "_blocks", "_seats", ["source_key"])
-              .withColumn("_begin", F.col("_first") * block)
-              .withColumn("_end", (F.col("_first") + F.col("quota")) * block)
-              # A block that starts in one shard may run on into the next ones.
-              .withColumn("_runs_to", F.coalesce(
-                  F.last(F.when(F.col("_blocks") > 0, F.col("_end")), ignorenulls=True).over(earlier), F.lit(0)))
-              .select("source_key", "_shard", "source_size", "target", "copies", "_from", "_begin", "_end", "_runs_to"))
+              .withColumn("_rounds", F.coalesce(F.least(F.floor(words / F.nullif(F.col("source_size"), F.lit(0))),
+                                                        F.lit(int(most))), F.lit(0)))
+              .withColumn("_words_more", F.when(F.col("_rounds") < int(most),
+                                                words - F.col("_rounds") * F.col("source_size")).otherwise(0))
+              .select("source_key", "source_size", "target", "_rounds", "_words_more"))
 
+    along = Window.partitionBy("source_key").orderBy("_shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (parts.join(quotas, "source_key")
+              .withColumn("_from", F.sum("_words").over(along) - F.col("_words")).drop("_words"))
     in_shard = Window.partitionBy("source_key", "_shard").orderBy("_order", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    end = F.col("_from") + F.col("_before") + F.col("size")
-    start = F.col("_from") + F.col("_before")
 
-    def overlap(low: Column, high: Column) -> Column:
-        return F.greatest(F.least(end, high) - F.greatest(start, low), F.lit(0))
+    def laid(rows: DataFrame, shards_placed: DataFrame) -> DataFrame:
+        return (rows.withColumn("_before", F.sum("size").over(in_shard) - F.col("size"))
+                .join(shards_placed, ["source_key", "_shard"])
+                .withColumn("_start", F.col("_from") + F.col("_before")))
 
-    return (keyed.withColumn("_before", F.sum("size").over(in_shard) - F.col("size"))
-            .join(chosen, ["source_key", "_shard"])
-            .withColumn("extra", (overlap(F.col("_begin"), F.col("_end"))
-                                  + overlap(F.lit(0), F.col("_runs_to"))).cast("bigint"))
-            .withColumn("taken", F.col("copies") * F.col("size") + F.col("extra"))
-            .drop("source_key", "_order", "_shard", "_from", "_begin", "_end", "_runs_to", "_before"))
+    fillers = gap_fillers(laid(keyed.select("source_key", "_shard", "_order", "doc_id", "size"), placed))
+    once_more = ((F.col("_start") + F.col("size") <= F.col("_words_more"))
+                 | F.coalesce(F.array_contains("_fillers", F.col("_start")), F.lit(False)))
+    return (laid(keyed, placed.join(fillers, "source_key", "left"))
+            .withColumn("copies", F.when(F.col("size") > 0, F.col("_rounds") + once_more.cast("int")).otherwise(0))
+            .withColumn("taken", F.col("copies") * F.col("size"))
+            .drop("source_key", "_order", "_shard", "_from", "_before", "_start", "_rounds", "_words_more", "_fillers"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the standard mix, with the columns of ``docs``.
-
-    A document comes in as many whole copies as the mix takes, and once more with
-    its first words where the mix takes a part. n_chars, if there, follows the text.
-    """
-    sized = docs.select("doc_id", "source", "text", word_count(F.col("text")).alias("size"), F.struct("*").alias("_row"))
-    words = F.split(F.col("text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(F.get(words, F.lit(0)).rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    part = F.when(F.col("extra") >= F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), (F.col("extra") + lead).cast("int")), ""))
-    texts = F.concat(F.array_repeat(F.col("text"), F.col("copies").cast("int")),
-                     F.when(F.col("extra") > 0, F.array(part)).otherwise(F.array().cast("array<string>")))
-    mixed = mix_sources(sized).where("taken > 0").select("_row", F.explode(texts).alias("text"))
-    fresh = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return mixed.select(*(fresh.get(name, F.col("_row")[name]).alias(name) for name in docs.columns))
+    """The documents of the standard mix, each as often as the mix takes it, with the columns of ``docs``."""
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("_row"))
+    return (mix_sources(sized).where("copies > 0")
+            .select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("_row.*"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

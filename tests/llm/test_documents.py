@@ -212,6 +212,19 @@ def test_mixed_texts_hold_the_words_taken(docs):
     assert sum(len(re.findall("[^\x20\x09-\x0D]+", text)) for text in texts) == taken
 
 
+def test_mixed_texts_are_whole(spark):
+    random = np.random.default_rng(6)
+    sizes = [*random.integers(5, 400, 600).tolist(), 20000]
+    rows = [(i, " ".join(f"w{k}" for k in range(size)), "abc"[i % 3]) for i, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    copies = Counter((r.doc_id, r.text, r.source) for r in source_mixing.mixed_documents(docs).collect())
+    assert set(copies) <= set(rows) and max(copies.values()) <= 2
+    sized = docs.select("doc_id", "source", source_mixing.word_count(docs.text).alias("size"))
+    targets = {r.source: r.target for r in source_mixing.mix_sources(sized).collect()}
+    for source, target in targets.items():
+        assert abs(sum(n * sizes[i] for (i, _, s), n in copies.items() if s == source) - target) <= 64
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_always_share_a_list(percent):
     rng = np.random.default_rng(percent)
