@@ -1,9 +1,9 @@
 """Language identification with character models smoothed after Kneser and Ney.
 
 Trigrams of letters are counted for each language over all training documents.
-The counts become one interpolated Kneser-Ney model per language, kept as
-arrays sorted by trigram code with one column of log-probabilities for each
-language. A text gets the language under which its cross-entropy per letter is
+The counts become one interpolated Kneser-Ney model per language. All counts are
+kept, as arrays sorted by trigram code that hold only the languages with that
+trigram; probabilities are worked out for the trigrams asked for. A text gets the language under which its cross-entropy per letter is
 lowest. It is rejected when even that language explains it much worse than the
 language's own training texts, where short texts get more leeway.
 
@@ -30,8 +30,8 @@ BITS = 21
 GAP = ord(" ")
 #: Absolute discount of Kneser-Ney smoothing.
 DISCOUNT = 0.75
-#: The most frequent trigrams kept over all languages: a bound on the model's size.
-MODEL_TRIGRAMS = 1_000_000
+#: Trigrams whose probabilities are worked out at once while a model is built.
+TRIGRAMS_AT_ONCE = 1 << 16
 #: Rejection: this many bits above the language's mean, and so many standard errors.
 SLACK_BITS, SLACK_ERRORS = 2.0, 8.0
 
@@ -69,64 +69,105 @@ def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[real].astype(np.int64), np.concatenate(([0], np.cumsum(real)))[bounds]
 
 
+@dataclass
+class SparseTable:
+    """A number for each sorted code and each column; only those that are not 0 take room."""
+
+    codes: np.ndarray
+    starts: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    @classmethod
+    def summed(cls, codes: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int) -> SparseTable:
+        """The sums of the values with equal code and column."""
+        order = np.lexsort((columns, codes))
+        codes, columns = codes[order], columns[order]
+        first = np.flatnonzero(np.concatenate((np.ones(min(len(codes), 1), bool),
+                                               (codes[1:] != codes[:-1]) | (columns[1:] != columns[:-1]))))
+        sums = np.add.reduceat(values[order], first) if len(first) else np.zeros(0, np.int64)
+        kept, starts = np.unique(codes[first], return_index=True)
+        return cls(kept, np.append(starts, len(first)), columns[first].astype(np.int32), sums, width)
+
+    def row_codes(self) -> np.ndarray:
+        """The code of each value."""
+        return np.repeat(self.codes, np.diff(self.starts))
+
+    def has(self, codes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.codes, codes)
+        return np.append(self.codes, -1)[at] == codes
+
+    def rows(self, codes: np.ndarray) -> np.ndarray:
+        """The numbers of all columns for each of the codes."""
+        at = np.searchsorted(self.codes, codes)
+        length = np.where(self.has(codes), np.append(np.diff(self.starts), 0)[at], 0)
+        row = np.repeat(np.arange(len(codes)), length)
+        place = np.arange(len(row)) + np.repeat(self.starts[at] - np.cumsum(length) + length, length)
+        found = np.zeros((len(codes), self.width))
+        found[row, self.columns[place]] = self.values[place]
+        return found
+
+
 @dataclass
 class LanguageModels:
-    """One smoothed model per language over shared, sorted trigram codes.
+    """One smoothed model per language over shared, sorted codes.
 
-    ``keys[n]`` are the sorted codes of n + 1 letters, ``logs[n]`` their
-    log2-probabilities per language; ``unseen`` serves letters of no language.
+    ``counts[n]`` says how often n + 1 letters count in each language. For n > 0,
+    ``totals[n]`` and ``kinds[n]`` sum and number them by all letters but the last.
     """
 
     languages: list[str]
-    keys: list[np.ndarray]
-    logs: list[np.ndarray]
-    unseen: np.ndarray
+    counts: list[SparseTable]
+    totals: list[SparseTable | None]
+    kinds: list[SparseTable | None]
+    letters: np.ndarray
     means: np.ndarray
     deviations: np.ndarray
 
     @classmethod
-    def from_counts(cls, languages: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> LanguageModels:
-        names = sorted(set(languages))
-        row = np.searchsorted(names, languages)
-        keys = np.unique(codes)
-        table = np.zeros((len(keys), len(names)))
-        np.add.at(table, (np.searchsorted(keys, codes), row), counts)
-        pair_mask, letter_mask = (1 << 2 * BITS) - 1, (1 << BITS) - 1
-        pairs, pair_of = np.unique(keys & pair_mask, return_inverse=True)
-        letters, letter_of = np.unique(pairs & letter_mask, return_inverse=True)
-
-        def grouped(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
-            total = np.zeros((groups.max(initial=-1) + 1, len(names)))
-            np.add.at(total, groups, values)
-            return total
-
-        def interpolated(values: np.ndarray, history: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-            total, kinds = grouped(values, history)[history], grouped(values > 0, history)[history]
-            known = np.maximum(total, 1)
-            return np.where(total > 0, (np.maximum(values - DISCOUNT, 0) + DISCOUNT * kinds * shorter) / known, shorter)
-
-        # Shorter n-grams count in how many different contexts they occur.
-        pair_kinds = grouped(table > 0, pair_of)
-        letter_kinds = grouped(pair_kinds > 0, letter_of)
-        p1 = (letter_kinds + 0.5) / (letter_kinds.sum(0) + 0.5 * (len(letters) + 1))
-        p2 = interpolated(pair_kinds, np.unique(pairs >> BITS, return_inverse=True)[1], p1[letter_of])
-        p3 = interpolated(table, np.unique(keys >> BITS, return_inverse=True)[1], p2[pair_of])
-        logs = [np.log2(p) for p in (p1, p2, p3)]
-        weight = table / np.maximum(table.sum(0), 1)
-        means = -(weight * logs[2]).sum(0)
-        deviations = np.sqrt((weight * (logs[2] + means) ** 2).sum(0))
-        unseen = np.log2(0.5 / (letter_kinds.sum(0) + 0.5 * (len(letters) + 1)))
-        return cls(names, [letters, pairs, keys], logs, unseen, means, deviations)
+    def from_counts(cls, names: list[str], language: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> LanguageModels:
+        """Models of ``names`` from counts; ``language`` holds places in ``names``."""
+        width = len(names)
+        tables = [SparseTable.summed(codes, language, counts, width)]
+        for n in (2, 1):  # shorter n-grams count in how many different contexts they occur
+            longer = tables[0]
+            tables.insert(0, SparseTable.summed(longer.row_codes() & ((1 << n * BITS) - 1), longer.columns,
+                                                np.ones(len(longer.values), np.int64), width))
+        totals, kinds = [None], [None]
+        for table in tables[1:]:
+            history = table.row_codes() >> BITS
+            totals.append(SparseTable.summed(history, table.columns, table.values, width))
+            kinds.append(SparseTable.summed(history, table.columns, np.ones(len(table.values), np.int64), width))
+        letters = np.bincount(tables[0].columns, tables[0].values, width)
+        models = cls(names, tables, totals, kinds, letters, np.zeros(width), np.zeros(width))
+        size = np.maximum(np.bincount(tables[2].columns, tables[2].values, width), 1)
+        mean, square = np.zeros(width), np.zeros(width)
+        for first in range(0, len(tables[2].codes), TRIGRAMS_AT_ONCE):
+            part = tables[2].codes[first:first + TRIGRAMS_AT_ONCE]
+            weight, logs = tables[2].rows(part) / size, np.log2(models.probabilities(part, 2))
+            mean -= (weight * logs).sum(0)
+            square += (weight * logs ** 2).sum(0)
+        models.means, models.deviations = mean, np.sqrt(np.maximum(square - mean ** 2, 0))
+        return models
+
+    def probabilities(self, codes: np.ndarray, n: int) -> np.ndarray:
+        """Of the last of n + 1 letters after those before it, per language."""
+        if n == 0:
+            return (self.counts[0].rows(codes) + 0.5) / (self.letters + 0.5 * (len(self.counts[0].codes) + 1))
+        shorter = self.probabilities(codes & ((1 << n * BITS) - 1), n - 1)
+        total, kinds = self.totals[n].rows(codes >> BITS), self.kinds[n].rows(codes >> BITS)
+        seen = np.maximum(self.counts[n].rows(codes) - DISCOUNT, 0)
+        return np.where(total > 0, (seen + DISCOUNT * kinds * shorter) / np.maximum(total, 1), shorter)
 
     def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """Per trigram and language; trigrams that no language has fall back to shorter ones."""
-        found = np.tile(self.unseen, (len(codes), 1))
+        found = np.zeros((len(codes), len(self.languages)))
         open_rows = np.arange(len(codes))
         for n in (2, 1, 0):
             wanted = codes[open_rows] & ((1 << (n + 1) * BITS) - 1)
-            at = np.minimum(np.searchsorted(self.keys[n], wanted), len(self.keys[n]) - 1)
-            hit = self.keys[n][at] == wanted
-            found[open_rows[hit]] = self.logs[n][at[hit]]
+            hit = self.counts[n].has(wanted) if n else np.ones(len(wanted), bool)
+            found[open_rows[hit]] = np.log2(self.probabilities(wanted[hit], n))
             open_rows = open_rows[~hit]
         return found
 
@@ -168,10 +209,15 @@ def count_trigrams(docs: DataFrame) -> DataFrame:
     return map_rows(rows, counted, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, most: int = MODEL_TRIGRAMS) -> LanguageModels:
+def train(docs: DataFrame) -> LanguageModels:
     """Models of all languages that ``docs`` (lang, text) holds."""
-    counts = count_trigrams(docs).orderBy(F.desc("n"), "lang", "code").limit(most).toArrow()
-    return LanguageModels.from_counts(np.array(counts["lang"].to_pylist(), object),
+    counts = count_trigrams(docs).toArrow()
+    language = counts["lang"].combine_chunks().dictionary_encode()
+    if isinstance(language, pa.ChunkedArray):
+        language = language.combine_chunks()
+    names = language.dictionary.to_pylist()
+    place = np.argsort(np.argsort(np.array(names, object)))
+    return LanguageModels.from_counts(sorted(names), place[language.indices.to_numpy()].astype(np.int32),
                                       counts["code"].to_numpy(), counts["n"].to_numpy())
 
 

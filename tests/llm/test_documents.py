@@ -149,6 +149,15 @@ def test_languages(spark, data_dir, docs, empty):
     assert {r.lang_pred for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_keep_their_trigrams(spark):
+    # A made-up language of over a million trigrams, each more frequent than those of the other one.
+    signs = "".join(map(chr, np.random.default_rng(3).integers(0x4E00, 0x9FA5, 1_100_000)))
+    rows = [(signs, "common"), (signs, "common"), ("the cat sat on the mat", "rare")]
+    models = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    names, _, rejected = models.judge(["the cat sat on the mat"])
+    assert names == ["rare"] and not rejected.any()
+
+
 def test_quality_classifier_on_held_out_labels(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     got = quality_classifier.document_quality(spark, folder).where("held_out")
