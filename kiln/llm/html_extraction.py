@@ -8,7 +8,8 @@ template, and so do its text blocks: captions, notices, imprints. (Text that the
 page itself marks as its article stays, since copies of one article may fill a host.) What
 the template leaves open are slots. Those inside elements that their tag, class
 or id names as navigation, advert, form and the like are dropped, and the others
-are the page's main text.
+are the page's main text. A form or named element around the article itself is
+a wrapper and stays.
 
 White space within a block becomes one space and blocks are joined by an empty
 line. A null or empty page has an empty text. Unclosed and stray tags are
@@ -40,10 +41,15 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 SIDE_TAGS = frozenset("head nav footer aside form button select dialog iframe object".split())
 MAIN_TAGS = ("article", "main")
-SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
-    r"modal|nav\w*|newsletter|notice|pager|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|widget|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Elements that hold the page or its article, whatever their names say of the layout.
+NEVER_ASIDE = frozenset(("html", "body", *MAIN_TAGS))
+_SIDE = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|"
+         r"newsletter|notice|pager|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
+         r"widgets?|search|complementary|contentinfo)")
+_PLACE = (r"(?:\d+|left|right|top|bottom|site|page|main|primary|secondary|global|box|bar|block|container|wrapper|wrap|inner|"
+          r"outer|area|section|slot|unit|list|links?|items?|form|text|message|icons?|buttons?|posts?|articles?|stories)")
+#: Whole names made of what lies aside and where: site-footer, but not has-comments.
+SIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_SIDE}(?:[_-]+(?:{_SIDE}|{_PLACE}))*(?!\S)", re.I)
 
 #: Copies of each host's template, so that a large host's pages spread over as many tasks.
 SALTS = 16
@@ -55,9 +61,12 @@ PARSED = "page_id bigint, url string, blocks array<struct<text:string,is_main:bo
 
 def parse(page: str) -> tuple[list[tuple[str, bool]], Counter]:
     """The blocks outside side elements with whether the page marks them as main, and how often each tag and each block occurs."""
-    blocks: list[tuple[str, bool]] = []
+    blocks: list[tuple[str, int, int | None]] = []
     tokens: Counter = Counter()
-    stack: list[tuple[str, bool]] = []  # open elements and whether each lies aside
+    # Open elements, each with the side element it lies in (0: none) and the one that its article lies in.
+    stack: list[tuple[str, int, int | None]] = []
+    sides: list[tuple[int, bool, bool]] = [(0, True, False)]  # parent, may be a wrapper, is a form
+    titled: set[int] = set()
     text: list[str] = []
 
     def flush() -> None:
@@ -65,8 +74,7 @@ def parse(page: str) -> tuple[list[tuple[str, bool]], Counter]:
         text.clear()
         if block:
             tokens[block] += 1
-            if not (stack and stack[-1][1]):
-                blocks.append((block, any(opened in MAIN_TAGS for opened, _ in stack)))
+            blocks.append((block, *(stack[-1][1:] if stack else (0, None))))
 
     for piece in PIECE.finditer(page):
         name = piece[3]
@@ -80,30 +88,64 @@ def parse(page: str) -> tuple[list[tuple[str, bool]], Counter]:
         elif name == "br":
             text.append(" ")
         if piece[2]:
-            if any(name == opened for opened, _ in stack):
-                if name in SIDE_TAGS:
+            at = next((at for at in range(len(stack) - 1, -1, -1) if stack[at][0] == name), None)
+            if at is not None:
+                if stack[-1][1] != (stack[at - 1][1] if at else 0):
                     flush()
-                while stack.pop()[0] != name:
-                    pass
+                del stack[at:]
             continue
         names = " ".join("".join(found) for found in NAMED.findall(piece[4])) if piece[4] else ""
         tokens[f"<{name} {names}>"] += 1
         if name in VOID:
             continue
-        if name in BLOCKS and stack and (stack[-1][0] == name or any(opened == "p" for opened, _ in stack)):
+        if name in BLOCKS and stack and (stack[-1][0] == name or any(opened == "p" for opened, *_ in stack)):
             _close_implied(stack, name)
-        aside = bool(stack and stack[-1][1]) or name in SIDE_TAGS or bool(names and SIDE_NAMES.search(names))
-        if name == "header" and not any(opened in MAIN_TAGS for opened, _ in stack):
-            aside = True
-        if aside and not (stack and stack[-1][1]):
+        side, main = stack[-1][1:] if stack else (0, None)
+        named = bool(names and name not in NEVER_ASIDE and SIDE_NAMES.search(names))
+        if name in SIDE_TAGS or named or (name == "header" and main is None):
             flush()
+            sides.append((side, name == "form" or (name not in SIDE_TAGS and name != "header"), name == "form"))
+            side = len(sides) - 1
+        if name in MAIN_TAGS:
+            main = side
+        elif name == "h1":
+            titled.add(side)
         if not piece[4].endswith("/"):
-            stack.append((name, aside))
+            stack.append((name, side, main))
     flush()
-    return blocks, tokens
-
-
-def _close_implied(stack: list[tuple[str, bool]], name: str) -> None:
+    kept = _around_article(blocks, sides, titled)
+    return [(block, main is not None) for block, side, main in blocks if side in kept], tokens
+
+
+def _around_article(blocks: list[tuple[str, int, int | None]], sides: list[tuple[int, bool, bool]],
+                    titled: set[int]) -> set[int]:
+    """0 and the side elements that wrap the page's article.
+
+    Where all articles lie aside, it is the longest of them. Without any, it is a
+    form or titled element with more text than lies outside.
+    """
+    own, marked = Counter(), Counter()
+    for block, side, main in blocks:
+        own[side] += len(block)
+        if side == main:
+            marked[side] += len(block)
+    kept = {0}
+    if marked[0]:
+        return kept
+    wrappers = {0}
+    for side, (parent, may_wrap, _) in enumerate(sides):
+        if may_wrap and parent in wrappers:
+            wrappers.add(side)
+    held = {side: marked[side] for side in wrappers if marked[side]} or {
+        side: own[side] for side in wrappers if own[side] > own[0] and (sides[side][2] or side in titled)}
+    side = max(held, key=held.get, default=0)
+    while side:
+        kept.add(side)
+        side = sides[side][0]
+    return kept
+
+
+def _close_implied(stack: list[tuple[str, int, int | None]], name: str) -> None:
     """Close a paragraph before any block, and an item before the next of its kind."""
     for at in range(len(stack) - 1, -1, -1):
         opened = stack[at][0]

@@ -26,6 +26,20 @@ def test_main_text_without_the_template(spark):
     assert html_extraction.extract(empty).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="right-sidebar"><p>Long story</p></body>',
+    '<div class="content with-sidebar"><p>Long story</p></div>',
+    '<div class="post has-comments"><p>Long story</p><div class="post-comments">First!</div></div>',
+    '<body><form id="page"><nav>Home</nav><div><p>Long story</p></div><div class="search-box">Find</div></form>by</body>',
+    '<div class="widget"><article class="related"><p>Long story</p><div id="comments">First of many!</div></article></div>',
+    '<article>Long story</article><div class="related-posts"><article>Another story, and longer</article></div>',
+    'Long story<span class="ad">Buy now</span>',
+    '<p>Long story</p><form>Name <input></form><div class="comments">More words than the story has</div>'])
+def test_wrappers_around_the_article_stay(page):
+    texts = [text for text, _ in html_extraction.parse(page)[0]]
+    assert texts in (["Long story"], ["Long story", "by"])
+
+
 def test_vector_search_recall_and_odd_vectors(spark):
     random = np.random.default_rng(8)
     centres = random.normal(size=(30, 16))
