@@ -3,7 +3,8 @@
 Tags and text blocks are the tokens of a page. Tokens that occur equally often
 on every page of a host form an equivalence class; sums of page hashes, weighted
 by the counts, tell equal occurrence vectors apart without gathering a host's
-pages anywhere. A class that holds tags and covers most pages belongs to the
+pages anywhere. Pages of equal content count once, since copies of one page say
+nothing about what its host's pages share. A class that holds tags and covers most pages belongs to the
 template, and so do its text blocks: captions, notices, imprints. (Text that the
 page itself marks as its article stays, since copies of one article may fill a host.) What
 the template leaves open are slots. Those inside elements that their tag, class
@@ -21,6 +22,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,7 +58,12 @@ SALTS = 16
 #: Share of a host's pages that a template class covers, and the fewest pages to tell it from chance.
 COVERED, FEWEST = 0.6, 5
 
-PARSED = "page_id bigint, url string, blocks array<struct<text:string,is_main:boolean>>, tokens map<string,int>"
+#: A token that every page has once; no text block is a blank.
+PAGE = " "
+TEXT_KIND, TAG_KIND, PAGE_KIND = range(3)
+
+PARSED = ("page_id bigint, url string, blocks array<struct<text:string,is_main:boolean>>, tokens map<string,int>, "
+          "content bigint")
 
 
 def parse(page: str) -> tuple[list[tuple[str, bool]], Counter]:
@@ -156,23 +163,34 @@ def _close_implied(stack: list[tuple[str, int, int | None]], name: str) -> None:
             return
 
 
+def content_hash(tokens: Counter) -> int:
+    """Equal for pages with the same tags and text blocks."""
+    return int.from_bytes(blake2b(repr(list(tokens.items())).encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def host_of(url: str) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\w+://([^/?#]*)", 1)), F.lit(""))
 
 
 def template_texts(parsed: DataFrame) -> DataFrame:
     """Per host the text blocks of its template, as hashes."""
-    page = F.xxhash64("page_id", "url")
-    tokens = parsed.select("host", page.alias("page"), F.explode("tokens").alias("token", "n"))
-    vectors = (tokens.groupBy("host", F.xxhash64("token").alias("token"), F.startswith("token", F.lit("<")).alias("is_tag"))
-               .agg(F.count(F.lit(1)).alias("pages"),
-                    F.sum(F.col("n") * F.pmod("page", F.lit(2147483647))).alias("vector")))
-    hosts = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
-    common = (vectors.join(hosts, "host")
-              .where((F.col("all_pages") >= FEWEST) & (F.col("pages") >= COVERED * F.col("all_pages"))))
-    classes = common.where("is_tag").select("host", "pages", "vector").distinct()
-    return (common.where(~F.col("is_tag")).join(classes, ["host", "pages", "vector"], "left_semi")
-            .groupBy("host").agg(F.collect_set("token").alias("template")))
+    kind = (F.when(F.col("token") == PAGE, PAGE_KIND).when(F.startswith("token", F.lit("<")), TAG_KIND)
+            .otherwise(TEXT_KIND))
+    tokens = (parsed.select("host", "content", F.explode(F.map_concat("tokens", F.create_map(F.lit(PAGE), F.lit(1))))
+                            .alias("token", "n"))
+              .groupBy("host", "content", F.xxhash64("token").alias("token"))
+              .agg(F.max("n").alias("n"), F.max(kind).alias("kind")))
+    vectors = (tokens.groupBy("host", "token")
+               .agg(F.count(F.lit(1)).alias("pages"), F.max("kind").alias("kind"),
+                    F.sum(F.col("n") * F.pmod("content", F.lit(2147483647))).alias("vector"))
+               .where(F.col("pages") >= COVERED * FEWEST))
+    classes = (vectors.groupBy("host", "pages", "vector")
+               .agg(F.max("kind").alias("kind"), F.max(F.col("kind") == TAG_KIND).alias("has_tag"),
+                    F.collect_set(F.when(F.col("kind") == TEXT_KIND, F.col("token"))).alias("texts")))
+    hosts = classes.where(F.col("kind") == PAGE_KIND).select("host", F.col("pages").alias("all_pages"))
+    return (classes.where(F.col("has_tag") & (F.size("texts") > 0)).join(hosts, "host")
+            .where((F.col("all_pages") >= FEWEST) & (F.col("pages") >= COVERED * F.col("all_pages")))
+            .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template")))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -183,8 +201,9 @@ def extract(pages: DataFrame) -> DataFrame:
             [batch.column("page_id"), batch.column("url"),
              pa.array([[{"text": text, "is_main": is_main} for text, is_main in blocks] for blocks, _ in found],
                       pa.list_(pa.struct([("text", pa.string()), ("is_main", pa.bool_())]))),
-             pa.array([list(tokens.items()) for _, tokens in found], pa.map_(pa.string(), pa.int32()))],
-            names=["page_id", "url", "blocks", "tokens"])
+             pa.array([list(tokens.items()) for _, tokens in found], pa.map_(pa.string(), pa.int32())),
+             pa.array([content_hash(tokens) for _, tokens in found], pa.int64())],
+            names=["page_id", "url", "blocks", "tokens", "content"])
 
     rows = pages.select(F.col("page_id").cast("bigint"), "url", "html")
     parsed = map_rows(rows, parsed_batch, PARSED).withColumn("host", host_of("url"))

@@ -26,6 +26,13 @@ def test_main_text_without_the_template(spark):
     assert html_extraction.extract(empty).count() == 0
 
 
+def test_copies_of_one_page_are_no_template(spark):
+    page = "<html><body><h1>Title</h1><div><p>Long story</p><p>Its end</p></div></body></html>"
+    rows = [(n // 2, f"https://a.example/{n}", page) for n in range(12)]
+    got = html_extraction.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert len(got) == 12 and {r.text for r in got} == {"Title\n\nLong story\n\nIts end"}
+
+
 @pytest.mark.parametrize("page", [
     '<body class="right-sidebar"><p>Long story</p></body>',
     '<div class="content with-sidebar"><p>Long story</p></div>',
