@@ -4,7 +4,9 @@ Tags and text blocks are the tokens of a page. Tokens that occur equally often
 on every page of a host form an equivalence class; sums of page hashes, weighted
 by the counts, tell equal occurrence vectors apart without gathering a host's
 pages anywhere. Pages of equal content count once, since copies of one page say
-nothing about what its host's pages share. A class that holds tags and covers most pages belongs to the
+nothing about what its host's pages share. A host may have pages of several
+designs, so classes are sought among all its pages and among those of each design,
+which is told by the layout elements and their names. A class that holds tags and covers most pages belongs to the
 template, and so do its text blocks: captions, notices, imprints. (Text that the
 page itself marks as its article stays, since copies of one article may fill a host.) What
 the template leaves open are slots. Those inside elements that their tag, class
@@ -55,7 +57,7 @@ SIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_SIDE}(?:[_-]+(?:{_SIDE}|{_
 
 #: Copies of each host's template, so that a large host's pages spread over as many tasks.
 SALTS = 16
-#: Share of a host's pages that a template class covers, and the fewest pages to tell it from chance.
+#: Share of a host's or design's pages that a template class covers, and the fewest pages to tell it from chance.
 COVERED, FEWEST = 0.6, 5
 
 #: A token that every page has once; no text block is a blank.
@@ -63,7 +65,11 @@ PAGE = " "
 TEXT_KIND, TAG_KIND, PAGE_KIND = range(3)
 
 PARSED = ("page_id bigint, url string, blocks array<struct<text:string,is_main:boolean>>, tokens map<string,int>, "
-          "content bigint")
+          "content bigint, design bigint")
+#: Layout elements with their names; those of running text differ from page to page.
+LAYOUT = re.compile(r"<(?:body|main|div|section|article|nav|aside|header|footer) [^<]*>")
+#: Stands for all designs of a host.
+ANY_DESIGN = 0
 
 
 def parse(page: str) -> tuple[list[tuple[str, bool]], Counter]:
@@ -163,9 +169,18 @@ def _close_implied(stack: list[tuple[str, int, int | None]], name: str) -> None:
             return
 
 
+def _hash(value: object) -> int:
+    return int.from_bytes(blake2b(repr(value).encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def content_hash(tokens: Counter) -> int:
     """Equal for pages with the same tags and text blocks."""
-    return int.from_bytes(blake2b(repr(list(tokens.items())).encode(), digest_size=8).digest(), "big", signed=True)
+    return _hash(list(tokens.items()))
+
+
+def design_hash(tokens: Counter) -> int:
+    """Equal for pages with the same layout elements, whatever numbers their names hold."""
+    return _hash(sorted({re.sub(r"\d+", "", token) for token in tokens if LAYOUT.fullmatch(token)}))
 
 
 def host_of(url: str) -> Column:
@@ -173,23 +188,25 @@ def host_of(url: str) -> Column:
 
 
 def template_texts(parsed: DataFrame) -> DataFrame:
-    """Per host the text blocks of its template, as hashes."""
+    """Per host the text blocks of its templates, as hashes with their design."""
     kind = (F.when(F.col("token") == PAGE, PAGE_KIND).when(F.startswith("token", F.lit("<")), TAG_KIND)
             .otherwise(TEXT_KIND))
-    tokens = (parsed.select("host", "content", F.explode(F.map_concat("tokens", F.create_map(F.lit(PAGE), F.lit(1))))
+    tokens = (parsed.select("host", "design", "content", F.explode(F.map_concat("tokens", F.create_map(F.lit(PAGE), F.lit(1))))
                             .alias("token", "n"))
-              .groupBy("host", "content", F.xxhash64("token").alias("token"))
+              .groupBy("host", "design", "content", F.xxhash64("token").alias("token"))
               .agg(F.max("n").alias("n"), F.max(kind).alias("kind")))
-    vectors = (tokens.groupBy("host", "token")
+    vectors = (tokens.withColumn("design", F.explode(F.array("design", F.lit(ANY_DESIGN).cast("bigint"))))
+               .groupBy("host", "design", "token")
                .agg(F.count(F.lit(1)).alias("pages"), F.max("kind").alias("kind"),
                     F.sum(F.col("n") * F.pmod("content", F.lit(2147483647))).alias("vector"))
                .where(F.col("pages") >= COVERED * FEWEST))
-    classes = (vectors.groupBy("host", "pages", "vector")
+    classes = (vectors.groupBy("host", "design", "pages", "vector")
                .agg(F.max("kind").alias("kind"), F.max(F.col("kind") == TAG_KIND).alias("has_tag"),
                     F.collect_set(F.when(F.col("kind") == TEXT_KIND, F.col("token"))).alias("texts")))
-    hosts = classes.where(F.col("kind") == PAGE_KIND).select("host", F.col("pages").alias("all_pages"))
-    return (classes.where(F.col("has_tag") & (F.size("texts") > 0)).join(hosts, "host")
+    hosts = classes.where(F.col("kind") == PAGE_KIND).select("host", "design", F.col("pages").alias("all_pages"))
+    return (classes.where(F.col("has_tag") & (F.size("texts") > 0)).join(hosts, ["host", "design"])
             .where((F.col("all_pages") >= FEWEST) & (F.col("pages") >= COVERED * F.col("all_pages")))
+            .select("host", F.transform("texts", lambda text: F.xxhash64("design", text)).alias("texts"))
             .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template")))
 
 
@@ -202,15 +219,20 @@ def extract(pages: DataFrame) -> DataFrame:
              pa.array([[{"text": text, "is_main": is_main} for text, is_main in blocks] for blocks, _ in found],
                       pa.list_(pa.struct([("text", pa.string()), ("is_main", pa.bool_())]))),
              pa.array([list(tokens.items()) for _, tokens in found], pa.map_(pa.string(), pa.int32())),
-             pa.array([content_hash(tokens) for _, tokens in found], pa.int64())],
-            names=["page_id", "url", "blocks", "tokens", "content"])
+             *(pa.array([hashed(tokens) for _, tokens in found], pa.int64()) for hashed in (content_hash, design_hash))],
+            names=["page_id", "url", "blocks", "tokens", "content", "design"])
 
     rows = pages.select(F.col("page_id").cast("bigint"), "url", "html")
     parsed = map_rows(rows, parsed_batch, PARSED).withColumn("host", host_of("url"))
     salt = F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int")
     templates = template_texts(parsed).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    slots = F.filter("blocks", lambda block: block["is_main"] | ~F.array_contains("template", F.xxhash64(block["text"])))
-    return (parsed.select("page_id", "url", "blocks", "host", salt.alias("salt"))
+
+    def in_template(block: Column, design: Column) -> Column:
+        return F.array_contains("template", F.xxhash64(design, F.xxhash64(block["text"])))
+
+    slots = F.filter("blocks", lambda block: block["is_main"] | ~(
+        in_template(block, F.lit(ANY_DESIGN).cast("bigint")) | in_template(block, F.col("design"))))
+    return (parsed.select("page_id", "url", "blocks", "host", "design", salt.alias("salt"))
             .join(templates, ["host", "salt"], "left")
             .select("page_id", "url", F.array_join(
                 F.when(F.col("template").isNull(), F.col("blocks")).otherwise(slots)["text"], "\n\n").alias("text")))

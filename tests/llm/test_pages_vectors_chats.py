@@ -33,6 +33,14 @@ def test_copies_of_one_page_are_no_template(spark):
     assert len(got) == 12 and {r.text for r in got} == {"Title\n\nLong story\n\nIts end"}
 
 
+def test_each_design_of_a_host_has_its_template(spark):
+    pages = ['<body><div class="story{n}"><p>Old {n}</p></div><div class="end"><p>Printed on paper</p></div></body>',
+             "<body><section><h1>New {n}</h1></section><section><p>Read on screens</p></section></body>"]
+    rows = [(n, f"https://a.example/{n}", pages[n % 2].format(n=n)) for n in range(12)]
+    got = html_extraction.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {n: f"{('Old', 'New')[n % 2]} {n}" for n in range(12)}
+
+
 @pytest.mark.parametrize("page", [
     '<body class="right-sidebar"><p>Long story</p></body>',
     '<div class="content with-sidebar"><p>Long story</p></div>',
