@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.batches import map_rows, texts_of
-from kiln.llm.tokenizers import CACHED_WORDS, load_tokenizer
+from kiln.llm.tokenizers import CACHED_WORDS, PLAIN_SIGNS, load_tokenizer
 from kiln.sources.tables import read_table
 
 #: Longer words are encoded anew each time, so that the cache's memory is bounded.
@@ -51,6 +52,7 @@ class PairCoder:
         self.special_strings = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if special else None
         self.tokens = {i: token for token, i in (self.ids | special).items()}
         self.known: dict[str, bytes] = {}
+        self.known_parts: dict[str, bytes] = {}
 
     def merge(self, symbols: list[int]) -> list[int]:
         """The symbols of one word after all merges."""
@@ -59,53 +61,60 @@ class PairCoder:
             return symbols
         leaves = 1 << (count - 2).bit_length()
         tree = [NEVER] * (2 * leaves)
-        for at in range(count - 1):
-            rank = ranks.get(symbols[at] * width + symbols[at + 1])
+        for at, pair in enumerate(zip(symbols, symbols[1:], strict=False)):
+            rank = ranks.get(pair[0] * width + pair[1])
             if rank is not None:
                 tree[leaves + at] = rank * count + at
         for node in range(leaves - 1, 0, -1):
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
-        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
-
-        def update(at: int, value: int) -> None:
-            node = leaves + at
-            tree[node] = value
-            while node > 1:
-                other = tree[node ^ 1]
-                node >>= 1
-                lowest = value if value < other else other
-                if tree[node] == lowest:
-                    return
-                tree[node] = value = lowest
-
-        def pair_at(left: int, right: int) -> int:
-            rank = ranks.get(symbols[left] * width + symbols[right])
-            return NEVER if rank is None else rank * count + left
-
-        while tree[1] < NEVER:
-            rank, at = divmod(tree[1], count)
-            gone = after[at]
+            left, right = tree[2 * node], tree[2 * node + 1]
+            tree[node] = left if left < right else right
+        before, after = list(range(-1, count)), list(range(1, count + 1))
+        while (lowest := tree[1]) < NEVER:
+            rank, at = divmod(lowest, count)
+            gone, left = after[at], before[at]
             beyond = after[at] = after[gone]
-            symbols[at], symbols[gone] = self.merged[rank], -1
-            if gone < count - 1:
-                update(gone, NEVER)
-            update(at, pair_at(at, beyond) if beyond < count else NEVER)
+            before[beyond] = at
+            symbol = symbols[at] = self.merged[rank]
+            symbols[gone] = -1
+            # The merged pair, the one after it and the one before it change.
+            rank = ranks.get(symbol * width + symbols[beyond]) if beyond < count else None
+            changed = [(at, NEVER if rank is None else rank * count + at)]
             if beyond < count:
-                before[beyond] = at
-            if before[at] >= 0:
-                update(before[at], pair_at(before[at], at))
+                changed.append((gone, NEVER))
+            if left >= 0:
+                rank = ranks.get(symbols[left] * width + symbol)
+                changed.append((left, NEVER if rank is None else rank * count + left))
+            for place, value in changed:
+                node = leaves + place
+                tree[node] = value
+                while node > 1:
+                    other = tree[node ^ 1]
+                    if other < value:
+                        value = other
+                    node >>= 1
+                    if tree[node] == value:
+                        break
+                    tree[node] = value
         return [symbol for symbol in symbols if symbol >= 0]
 
+    def _encode_part(self, part: str) -> bytes:
+        """The ids of a run of letters or signs, written in the vocabulary's letters for bytes."""
+        ids = self.known_parts.get(part)
+        if ids is None:
+            ids = array("I", self.merge([*map(self.ids.__getitem__, part[:-1]), self.ids[part[-1] + self.suffix]])).tobytes()
+            if len(part) <= CACHED_LENGTH:
+                self.known_parts[part] = ids
+        return ids
+
     def _encode_word(self, word: str) -> bytes:
         """The ids of a stretch of text that has no space at which it could be cut."""
-        if word.isascii() and word.isalpha():
-            parts = [word.lower()]
-        else:
-            parts = [part for part, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))]
-        found: list[int] = []
-        for part in parts:
-            found += self.merge([*map(self.ids.__getitem__, part[:-1]), self.ids[part[-1] + self.suffix]])
-        return np.array(found, "<u4").tobytes()
+        if word.isascii():
+            lowered = word.lower()
+            stem = lowered.rstrip(PLAIN_SIGNS)
+            if stem.isalpha():
+                return self._encode_part(stem) + (self._encode_part(lowered[len(stem):]) if stem != lowered else b"")
+        parts = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))
+        return b"".join([self._encode_part(part) for part, _ in parts])
 
     def _encode_plain(self, text: str) -> bytes:
         known, found = self.known, []
@@ -121,7 +130,7 @@ class PairCoder:
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
+            self.known, self.known_parts = {}, {}
         if self.special_strings is None or not self.special_strings.search(text):
             return self._encode_plain(text)
         return b"".join(self.special.get(part) or self._encode_plain(part) for part in self.special_strings.split(text))
