@@ -17,47 +17,76 @@ documents count as often as they occur. Documents without words yield nothing.
 from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiln.llm.batches import map_rows, texts_of
 from kiln.session import shared_root
 from kiln.sources.tables import read_table
 
 #: Signs at which a text falls into pieces; phrases never cross them.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
+FOLDED = bytes.maketrans((ascii_uppercase + BREAKS + "\t").encode(), (ascii_lowercase + "\n" * len(BREAKS) + " ").encode())
+SPACE, BREAK, TEXT_END = 0x20, 0x0A, 0xFF  # UTF-8 has no byte 0xFF
 
 #: Buckets of the pair counts: one bit each is sent to the workers, 16 MB in all.
 PAIR_BITS = 27
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    """The first powers of an odd number modulo 2 ** 64."""
+    steps = np.full(count, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
+class Words:
+    """The words of a batch of texts, as one array, and the buckets of neighbouring pairs."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        data = np.frombuffer(bytes([TEXT_END]).join(text.encode() for text in texts_of(batch)).translate(FOLDED), np.uint8)
+        is_end = data == TEXT_END
+        is_break = (data == BREAK) | is_end
+        is_letter = ~is_break & (data != SPACE)
+        edges = np.flatnonzero(np.diff(is_letter, prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2]
+        ends = np.cumsum(lengths)
+        letters = data[is_letter]
+        self.texts = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append([0], ends).astype(np.int32)),
+                                                 pa.py_buffer(letters))
+        row = np.cumsum(is_end, dtype=np.int32)[starts]
+        self.langs = pc.fill_null(batch.column("lang"), "und").take(pa.array(row))
+        piece = np.cumsum(is_break, dtype=np.int32)[starts]
+        self.is_followed = np.append(piece[1:] == piece[:-1], False)[:len(starts)]
+        # A word's hash is a polynomial in its letters, taken from running sums over all letters.
+        sums = np.append(np.uint64(0), np.cumsum(powers(BASE, len(letters)) * (letters + np.uint64(1))))
+        hashes = (sums[ends] - sums[ends - lengths]) * powers(INVERSE, len(letters) + 1)[ends - lengths]
+        of_lang = np.array([crc32((lang or "und").encode()) for lang in batch.column("lang").to_pylist()], np.uint64)[row]
+        pairs = (hashes + of_lang) * np.uint64(BASE) ^ np.append(hashes[1:], np.uint64(0))[:len(hashes)]
+        pairs = (pairs ^ (pairs >> np.uint64(29))) * np.uint64(BASE)
+        self.buckets = (pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+
+
+def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
+    """One bit per bucket: whether its pairs occur ``min_count`` times together."""
+    def buckets(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words(batch)
+        return pa.RecordBatch.from_arrays([pa.array(words.buckets[words.is_followed])], names=["bucket"])
 
-
-def word_windows(docs: DataFrame, longest: int) -> DataFrame:
-    """One row per word: lang, w1 and the words after it in its piece as w2 and so on, null past the end."""
-    text = F.translate("text", ascii_uppercase + BREAKS + "\t", ascii_lowercase + "\n" * len(BREAKS) + " ")
-    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(text, "\n")).alias("piece"))
-    words = pieces.select("lang", F.array_remove(F.split("piece", " "), "").alias("words"))
-    leads = [F.slice("words", lead + 1, F.greatest(F.size("words") - lead, F.lit(0))) for lead in range(1, longest)]
-    return words.select("lang", F.inline(F.arrays_zip("words", *leads)).alias(*[f"w{i + 1}" for i in range(longest)]))
-
-
-def pair_bucket(left: str, right: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64("lang", left, right), 64 - PAIR_BITS)
-
-
-def frequent_pairs(docs: DataFrame, min_count: int) -> Column:
-    """One bit per bucket, in an array of longs: whether its pairs occur ``min_count`` times together."""
     bucket = F.col("bucket")
-    words = (word_windows(docs, 2).where("w2 is not null").groupBy(pair_bucket("w1", "w2").alias("bucket")).count()
-             .where(F.col("count") >= min_count)
-             .groupBy(F.shiftright(bucket, 6).alias("at"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bucket.bitwiseAND(63).cast("int"))).alias("bits"))
-             .toArrow())
-    bits = np.zeros(1 << PAIR_BITS - 6, np.int64)
-    bits[words["at"].to_numpy()] = words["bits"].to_numpy()
-    table = pa.table({"bits": pa.ListArray.from_arrays(pa.array([0, len(bits)], pa.int32()), pa.array(bits))})
-    return docs.sparkSession.createDataFrame(table).scalar()
+    found = (map_rows(texts, buckets, "bucket bigint").groupBy("bucket").count().where(F.col("count") >= min_count)
+             .groupBy(F.shiftright(bucket, 3).alias("at"))
+             .agg(F.sum(F.call_function("shiftleft", F.lit(1), bucket.bitwiseAND(7).cast("int"))).alias("bits")).toArrow())
+    bits = np.zeros(1 << PAIR_BITS - 3, np.uint8)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits
 
 
 def phrase_counts(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
@@ -65,15 +94,22 @@ def phrase_counts(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
 
     A row without words holds the number of all words of its language.
     """
-    bits = frequent_pairs(docs, min_count)
+    texts = docs.select("text", "lang")
     columns = [f"w{i + 1}" for i in range(longest)]
-    windows = word_windows(docs, longest)
-    for left, right in zip(columns, columns[1:], strict=False):
-        bucket = pair_bucket(left, right)
-        set_bit = F.call_function("shiftright", F.get(bits, F.shiftright(bucket, 6)), bucket.bitwiseAND(63).cast("int"))
-        together = (F.col(left) != "") & F.col(right).isNotNull() & (set_bit.bitwiseAND(1) == 1)
-        windows = windows.withColumn(right, F.when(together, F.col(right)).otherwise(""))
-    sums = (windows.groupBy("lang", *columns).count()
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, min_count))
+
+    def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words(batch)
+        goes_on = words.is_followed & (frequent.value[words.buckets >> 3] >> (words.buckets & 7).astype(np.uint8) & 1 > 0)
+        leads, within = [words.texts], goes_on
+        for lead in range(1, longest):
+            later = pa.array(np.arange(lead, lead + len(within)), mask=~within)
+            leads.append(pc.fill_null(words.texts.take(later), ""))
+            within = within & np.append(goes_on[lead:], np.zeros(lead, bool))[:len(within)]
+        return pa.RecordBatch.from_arrays([words.langs, *leads], names=["lang", *columns])
+
+    sums = (map_rows(texts, windows, f"lang string, {', '.join(f'{column} string' for column in columns)}")
+            .groupBy("lang", *columns).count()
             .rollup("lang", *columns).agg(F.sum("count").alias("n"), F.grouping_id().alias("rolled")))
     words = F.slice(F.array(*columns), 1, F.lit(longest) - F.bit_count("rolled"))
     is_total = F.col("rolled") == (1 << longest) - 1
