@@ -92,6 +92,33 @@ def latest_cells(changes: DataFrame, families: DataFrame,
     return drop_deleted(cells, changes)
 
 
+def changes_between(changes: DataFrame, families: DataFrame, since: int, until: int) -> DataFrame:
+    """Cells whose value at time ``until`` differs from that at ``since``.
+
+    ``table_name, row_key, family, qualifier, change, old_value, new_value`` with
+    change 'added', 'changed' or 'removed'. A state at a time follows from the
+    changes up to that time alone, so both come from one pass over the log.
+    """
+    def newest(until_ts: int) -> Column:
+        return F.max(F.when(F.col("ts") <= until_ts, F.struct("ts", "seq", "value")))
+
+    def deleted(until_ts: int) -> Column:
+        return F.max(F.when(F.col("ts") <= until_ts, F.col("ts")))
+
+    def value(state: str, delete: str) -> Column:
+        return F.when(F.col(delete).isNull() | (F.col(f"{state}.ts") > F.col(delete)), F.col(f"{state}.value"))
+
+    seen = changes.where(F.col("ts") <= until)
+    states = valid_puts(seen, families).groupBy(*CELL_KEY).agg(newest(since).alias("_old"), newest(until).alias("_new"))
+    dels = (seen.where(F.col("op") == "delete_row").groupBy(*ROW_KEY)
+            .agg(deleted(since).alias("_old_delete"), deleted(until).alias("_new_delete")))
+    both = states.join(dels, list(ROW_KEY), "left").select(
+        *CELL_KEY, value("_old", "_old_delete").alias("old_value"), value("_new", "_new_delete").alias("new_value"))
+    change = (F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("changed"))
+    return (both.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select(*CELL_KEY, change.alias("change"), "old_value", "new_value"))
+
+
 def version_cap(families: DataFrame) -> int:
     """The largest declared version limit (a read of the small family catalog)."""
     row = declared(families).agg(F.max("max_versions")).first()
@@ -287,19 +314,13 @@ def rejected_changes(changes: DataFrame, families: DataFrame) -> DataFrame:
     return bad.select("seq", "table_name", "row_key", "reason").dropDuplicates(["seq"])
 
 
-def new_changes(batch: DataFrame, stored_seqs: DataFrame) -> DataFrame:
-    """Changes whose seq is not stored yet."""
-    return batch.join(stored_seqs.select("seq"), "seq", "left_anti")
-
-
-def row_deletes_for(spark, table: str, keys: list[str], ts: int, first_seq: Column) -> DataFrame:
-    """Row-delete changes for ``keys`` with consecutive seq from ``first_seq``."""
-    base = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i int, row_key string")
-    return base.select(
-        (first_seq + F.col("i")).cast("bigint").alias("seq"), F.lit(table).alias("table_name"),
-        "row_key", F.lit(None).cast("string").alias("family"),
-        F.lit(None).cast("string").alias("qualifier"), F.lit(ts).cast("bigint").alias("ts"),
-        F.lit("delete_row").alias("op"), F.lit(None).cast("binary").alias("value"))
+def row_deletes_for(spark, table: str, keys: list[str], ts: int) -> DataFrame:
+    """Row-delete changes for ``keys``, still without seq."""
+    none = F.lit(None)
+    return spark.createDataFrame([(key,) for key in keys], "row_key string").select(
+        F.lit(table).alias("table_name"), "row_key", none.cast("string").alias("family"),
+        none.cast("string").alias("qualifier"), F.lit(ts).cast("bigint").alias("ts"),
+        F.lit("delete_row").alias("op"), none.cast("binary").alias("value"))
 
 
 def put_cells(rows: DataFrame, table: str, key: str, columns: dict[tuple[str, str], str],

@@ -8,14 +8,14 @@ resolution.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.cellbytes import text_value
 from kiln.operators import cells as C
 from kiln.operators.pairs import good_people, lines_named
-from kiln.session import exists, read_written, workspace, write_marker
+from kiln.session import read_written, workspace
+from kiln.sinks.cell_store import CellStore
 from kiln.sources.tables import read_table
 
 PEOPLE, T1, TEACHER = "people", "t1", "staff:teacher"
@@ -50,36 +50,52 @@ def resolve_versions(spark: SparkSession, root: str) -> DataFrame:
     return C.resolve_versions(changes(spark, root), families(spark, root))
 
 
-def compact_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite the store as resolved versions in a new location.
+def loaded_store(spark: SparkSession, root: str, folder: str | None) -> CellStore:
+    """The store in ``folder``, holding every change of the log; without a folder, a new one."""
+    store = CellStore(spark, folder or workspace(spark, "cell_store"))
+    store.load(changes(spark, root), families(spark, root))
+    return store
 
-    Readers follow ``<store>/CURRENT``, which names the live data folder and is
-    written only after the new folder is complete.
-    """
-    store = workspace(spark, "cell_store")
-    target = f"{store}/compacted-0001"
-    (C.resolve_versions(changes(spark, root), families(spark, root)).drop("version")
-     .repartitionByRange("table_name", "row_key").sortWithinPartitions(*C.CELL_KEY, "ts")
-     .write.parquet(target))
-    write_marker(spark, f"{store}/CURRENT", "compacted-0001")
-    return spark.read.parquet(target).select(*C.CELL_KEY, "ts", "seq", "value")
+
+def compact_cells(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the log into ``store``, compact it and read all cell versions back."""
+    compacted = loaded_store(spark, root, store)
+    compacted.compact(families(spark, root))
+    return compacted.changes().select(*C.CELL_KEY, "ts", "seq", "value")
 
 
 def delete_rows(spark: SparkSession, root: str,
                 keys: tuple[str, ...] = ("row1", "row23", "row100", "absent-key"),
-                ts: int = PUT_TS) -> DataFrame:
-    """Append row deletes for ``keys`` and read the table's latest cells.
+                ts: int = PUT_TS, store: str | None = None) -> DataFrame:
+    """Add row deletes for ``keys`` to ``store`` and read the table's latest cells from it."""
+    deleted = loaded_store(spark, root, store)
+    deleted.add(C.row_deletes_for(spark, PEOPLE, list(keys), ts))
+    return people_in(deleted, families(spark, root))
+
+
+def people_in(store: CellStore, fams: DataFrame) -> DataFrame:
+    """The latest cells of the people table in a store."""
+    return C.latest_cells(store.changes().where(F.col("table_name") == PEOPLE), fams).select(*CELL_OUT)
+
 
-    The deletes get consecutive seq numbers above every stored change and are
-    appended to a change folder that reads together with the base log.
+def maintain_people_table(spark: SparkSession, root: str, deleted: tuple[str, ...] = ("row1", "row2", "row100"),
+                          ts: int = PUT_TS, store: str | None = None) -> DataFrame:
+    """Whole maintenance job on one store, which may hold the changes of earlier runs.
+
+    Loads the change log, puts the names of the pair files, deletes rows a
+    millisecond later, compacts the store and reads the people table from it.
     """
-    base = changes(spark, root)
-    store = workspace(spark, "cell_deltas")
-    first_seq = base.agg(F.max("seq") + 1).scalar()
-    C.row_deletes_for(spark, PEOPLE, list(keys), ts, first_seq).write.mode("append").parquet(store)
-    merged = base.unionByName(spark.read.schema(C.CHANGE_SCHEMA).parquet(store))
-    people = merged.where(F.col("table_name") == PEOPLE)
-    return C.latest_cells(people, families(spark, root)).select(*CELL_OUT)
+    kept = loaded_store(spark, root, store)
+    kept.add(name_puts(spark, root, ts))
+    kept.add(C.row_deletes_for(spark, PEOPLE, list(deleted), ts + 1))
+    kept.compact(families(spark, root))
+    return people_in(kept, families(spark, root))
+
+
+def people_changes_between(spark: SparkSession, root: str, since: int = 1773532800000,
+                           until: int = 1774137600000) -> DataFrame:
+    """Every cell of the people table that was added, changed or removed between two times."""
+    return C.changes_between(changes(spark, root, PEOPLE), families(spark, root), since, until).drop("table_name")
 
 
 def get_rows(spark: SparkSession, root: str,
@@ -260,53 +276,26 @@ def create_cell_table(spark: SparkSession, root: str, table: str = TEACHER,
             .distinct())
 
 
-def ingest_changes(spark: SparkSession, batch: DataFrame, fams: DataFrame, store: str) -> None:
-    """Append a batch of changes to ``store/changes``, skipping stored seqs.
-
-    Bad changes go to ``store/_quarantine``. Redelivered seqs inside the
-    batch collapse to one; seqs already stored are skipped, so reloading a
-    batch adds nothing.
-    """
-    classified = C.classify_changes(batch, fams).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = (classified.where(F.col("reason").isNull()).select(*C.CHANGE_COLS)
-                .dropDuplicates(["seq"]))
-        if exists(spark, f"{store}/changes"):
-            good = C.new_changes(good, spark.read.schema(C.CHANGE_SCHEMA).parquet(f"{store}/changes"))
-        good.write.mode("append").parquet(f"{store}/changes")
-        bad = classified.where(F.col("reason").isNotNull()).select(
-            "seq", "table_name", "row_key", "reason").dropDuplicates(["seq"])
-        if exists(spark, f"{store}/_quarantine"):
-            bad = bad.join(spark.read.parquet(f"{store}/_quarantine").select("seq"), "seq", "left_anti")
-        bad.write.mode("append").parquet(f"{store}/_quarantine")
-    finally:
-        classified.unpersist()
-
-
-def ingest_cell_changes(spark: SparkSession, root: str) -> DataFrame:
-    store = workspace(spark, "cell_store")
-    ingest_changes(spark, changes(spark, root), families(spark, root), store)
-    return spark.read.schema(C.CHANGE_SCHEMA).parquet(f"{store}/changes")
+def ingest_cell_changes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the log into ``store``, bad changes apart, and return the store's changes."""
+    return loaded_store(spark, root, store).changes()
 
 
 def cell_bad_changes(spark: SparkSession, root: str) -> DataFrame:
     return C.rejected_changes(changes(spark, root), families(spark, root))
 
 
-def put_wide_rows(spark: SparkSession, root: str, ts: int = PUT_TS) -> DataFrame:
-    """Upserts of people ``info:name`` cells from 'id name' records.
-
-    Each put gets a unique seq above the stored ones and is appended to a
-    change folder; the result is read back from it.
-    """
+def name_puts(spark: SparkSession, root: str, ts: int) -> DataFrame:
+    """Upserts of people ``info:name`` cells from 'id name' records, still without seq."""
     people = good_people(lines_named(read_table(spark, root, "pair_lines"), "people_"))
-    first_seq = changes(spark, root).agg(F.max("seq") + 1).scalar()
     keyed = people.select(F.concat(F.lit("row"), F.col("id").cast("string")).alias("key"), "name")
-    puts = C.put_cells(keyed, PEOPLE, "key", {("info", "name"): "name"}, ts, first_seq)
-    store = workspace(spark, "cell_puts")
-    puts.write.mode("append").parquet(store)
-    return spark.read.schema(C.CHANGE_SCHEMA).parquet(store).select(
-        "table_name", "row_key", "family", "qualifier", "ts", "op", "value")
+    return C.put_cells(keyed, PEOPLE, "key", {("info", "name"): "name"}, ts, 0).drop("seq")
+
+
+def put_wide_rows(spark: SparkSession, root: str, ts: int = PUT_TS, store: str | None = None) -> DataFrame:
+    """Add the names of the pair files to ``store`` and return the puts as stored."""
+    target = CellStore(spark, store or workspace(spark, "cell_store"))
+    return target.add(name_puts(spark, root, ts)).drop("seq")
 
 
 # Expected-result SQL for DuckDB over the same tables. It follows the resolution
@@ -386,3 +375,20 @@ CREATE_CELL_TABLE_SQL = (
         f"(encode(row_key) >= {_blob(b)})::INTEGER" for b in split_points(b"100000", b"909090", 5))
     + f")::INTEGER AS key_range FROM (SELECT DISTINCT row_key FROM {_LATEST} "
     "WHERE table_name = 'staff:teacher')")
+
+
+def _people_after(changes: str) -> str:
+    """SQL for the people table's latest cells after other changes than the log alone."""
+    return _PEOPLE.replace(_CH, f"({changes})")
+
+
+MAINTAIN_PEOPLE_TABLE_SQL = f"SELECT {_OUT} FROM " + _people_after(
+    f"SELECT * FROM {_CH} UNION ALL BY NAME SELECT *, 1000000000000000 + row_number() OVER (ORDER BY value) AS seq "
+    f"FROM ({PUT_WIDE_ROWS_SQL}) UNION ALL BY NAME SELECT 2000000000000000 AS seq, 'people' AS table_name, "
+    f"unnest(['row1', 'row2', 'row100']) AS row_key, {PUT_TS + 1} AS ts, 'delete_row' AS op")
+PEOPLE_CHANGES_BETWEEN_SQL = (
+    "SELECT row_key, family, qualifier, CASE WHEN o.value IS NULL THEN 'added' WHEN n.value IS NULL THEN 'removed' "
+    "ELSE 'changed' END AS change, o.value AS old_value, n.value AS new_value FROM "
+    f"{_people_after('SELECT DISTINCT * FROM cell_changes WHERE ts <= 1773532800000')} o FULL JOIN "
+    f"{_people_after('SELECT DISTINCT * FROM cell_changes WHERE ts <= 1774137600000')} n "
+    "USING (row_key, family, qualifier) WHERE o.value IS DISTINCT FROM n.value")

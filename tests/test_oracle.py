@@ -78,6 +78,8 @@ CASES = {
     "create_cell_table": (cells.create_cell_table, cells.CREATE_CELL_TABLE_SQL),
     "ingest_cell_changes": (cells.ingest_cell_changes, cells.INGEST_CELL_CHANGES_SQL),
     "cell_bad_changes": (cells.cell_bad_changes, cells.CELL_BAD_CHANGES_SQL),
+    "maintain_people_table": (cells.maintain_people_table, cells.MAINTAIN_PEOPLE_TABLE_SQL),
+    "people_changes_between": (cells.people_changes_between, cells.PEOPLE_CHANGES_BETWEEN_SQL),
     "put_wide_rows": (cells.put_wide_rows, cells.PUT_WIDE_ROWS_SQL),
 }
 
