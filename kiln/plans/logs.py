@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.logs import LOG_PATTERN, utc_date
 from kiln.operators import logs as L
-from kiln.session import read_written, workspace
+from kiln.session import exists, read_written, workspace, write_marker
 from kiln.sinks.counter import CounterTable, new_counter, publish_runs
 from kiln.sinks.text import write_sorted_text
 from kiln.sinks.versions import read_newest, write_version
@@ -88,6 +90,27 @@ def access_log_parquet_by_day(spark: SparkSession, root: str) -> DataFrame:
     return df.select("day", "ip", "date", "status", "method", "url", "ts")
 
 
+def bucketed_log(spark: SparkSession, target: str) -> str:
+    """The catalog name of the log table in ``target``, bucketed by the digest of its lines.
+
+    A new table gets as many buckets as the session has shuffle partitions. The
+    number is kept beside the table, which each session enters in its catalog anew.
+    """
+    if not exists(spark, f"{target}/buckets.txt"):
+        write_marker(spark, f"{target}/buckets.txt", spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.read.text(f"{target}/buckets.txt").first().value)
+    name = f"kiln_log_{uuid.uuid5(uuid.NAMESPACE_URL, target).hex}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (digest binary, {LOADED}) USING parquet "
+              f"CLUSTERED BY (digest) INTO {buckets} BUCKETS LOCATION '{target}/data'")
+    spark.catalog.refreshTable(name)
+    return name
+
+
+def lines_not_in(lines: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows of ``lines`` whose digest the bucketed ``table`` lacks. Only ``lines`` are shuffled."""
+    return lines.join(table.select("digest"), "digest", "left_anti")
+
+
 def load_log_batches(spark: SparkSession, lines: DataFrame, target: str,
                      batch: str = "batch") -> DataFrame:
     """Merge batches of raw lines into a line-keyed Parquet log table.
@@ -99,14 +122,16 @@ def load_log_batches(spark: SparkSession, lines: DataFrame, target: str,
     ``target/_quarantine`` once per batch; ``target/_batches`` records which
     batches were loaded and is returned.
     """
-    data, quarantine, manifest = f"{target}/data", f"{target}/_quarantine", f"{target}/_batches"
-    first = lines.groupBy("line").agg(F.min(batch).alias(batch))
-    classified = L.classify_lines(first, keep=("line", batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    quarantine, manifest = f"{target}/_quarantine", f"{target}/_batches"
+    table = bucketed_log(spark, target)
+    digest = F.unhex(F.sha2("line", 256))
+    first = (lines.groupBy(digest.alias("digest")).agg(F.min(F.struct(batch, "line")).alias("first"))
+             .select("digest", "first.*"))
+    classified = L.classify_lines(first, keep=("digest", "line", batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = classified.where(F.col("reason").isNull()).select(
-            "line", "ip", "date", F.col("status_int").alias("status"), "method", "url", "ts", batch)
-        (good.join(read_written(spark, data, LOADED).select("line"), "line", "left_anti")
-         .hint("rebalance", batch).write.mode("append").partitionBy(batch).parquet(data))
+            "digest", "line", "ip", "date", F.col("status_int").alias("status"), "method", "url", "ts", batch)
+        lines_not_in(good, spark.table(table)).write.insertInto(table)
         bad = classified.where(F.col("reason").isNotNull()).select(batch, "line", "reason")
         known = read_written(spark, quarantine, f"{batch} date, line string, reason string")
         bad.join(known, [batch, "line"], "left_anti").write.mode("append").parquet(quarantine)

@@ -85,6 +85,13 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job itself has made."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet rows that a job wrote to ``path``, with their declared schema.
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from kiln.operators.logs import classify_lines, parse_access_log
 from kiln.session import read_written
 from kiln.sources.tables import SCHEMAS
-from kiln.streaming.common import batch_partition_writer, file_stream, latest_by_key, run_once
+from kiln.streaming.common import batch_partition_writer, file_stream, run_once, upsert_writer
+
+HOURS = "window_start timestamp, hits bigint"
 
 
 def _distinct_lines(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -55,8 +57,8 @@ def run_hourly_hits(spark: SparkSession, source: str, out: str, checkpoint: str,
     """Hits per event-time hour, updated as (late) lines arrive.
 
     Hour counts are kept in state without a watermark so lines arriving days
-    late still correct their hour; each batch appends the changed hours to the
-    ``out`` update table.
+    late still correct their hour; each batch puts the changed hours in place of
+    their earlier rows in the ``out`` table.
     """
     distinct = _distinct_lines(spark, source, max_files_per_trigger)
     parsed = parse_access_log(distinct.select("line")).where(F.col("ts").isNotNull())
@@ -64,12 +66,11 @@ def run_hourly_hits(spark: SparkSession, source: str, out: str, checkpoint: str,
         F.count(F.lit(1)).alias("hits"))
     query = (hourly.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(batch_partition_writer(out))
+             .foreachBatch(upsert_writer(out, ["window_start"], HOURS))
              .trigger(availableNow=True).start())
     run_once(query)
 
 
 def hourly_hits(spark: SparkSession, out: str) -> DataFrame:
     """``window_start, hits``: the current hour counts."""
-    return latest_by_key(read_written(
-        spark, out, "window_start timestamp, hits bigint, batch_id bigint"), "window_start", "hits")
+    return read_written(spark, out, HOURS)

@@ -36,6 +36,24 @@ def test_a_repeated_day_adds_nothing_and_an_extended_day_its_new_lines(spark):
     assert spark.read.parquet(f"{target}/_batches").count() == 1
 
 
+def test_a_load_shuffles_its_own_lines_only(spark):
+    target = workspace(spark, "bucketed")
+    lines = spark.range(500).select(F.lit(log_line("/")).alias("line"), F.lit(DAY).alias("batch"), "id")
+    lines = lines.select(F.expr("replace(line, 'GET /', concat('GET /', id))").alias("line"), "batch")
+    logs.load_log_batches(spark, lines.limit(300), target)
+    table = spark.table(logs.bucketed_log(spark, target))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = logs.lines_not_in(lines.select(F.unhex(F.sha2("line", 256)).alias("digest")), table)
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert new.count() == 200 and plan.count("Exchange") == 1
+        assert "Exchange" not in plan[plan.rindex("- Sort"):]  # the table's side comes last
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    logs.load_log_batches(spark, lines, target)
+    assert table.sparkSession.read.parquet(f"{target}/data").count() == 500
+
+
 def test_a_counter_adds_up_over_runs(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     location = workspace(spark, "counter")

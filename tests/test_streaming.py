@@ -4,9 +4,11 @@ import datetime as dt
 
 from kiln.operators import cells as C
 from kiln.operators.text import word_count
+from kiln.session import read_written
 from kiln.streaming import cells as SC
 from kiln.streaming import logs as SL
 from kiln.streaming import text as ST
+from kiln.streaming.common import upsert_writer
 from tests.conftest import rows_of
 
 TEXT_SCHEMA = "file_path string, file_name string, content string, modified timestamp"
@@ -26,6 +28,33 @@ def test_word_count_stream_restarts(spark, tmp_path):
     assert rows_of(ST.word_counts(spark, out)) == expected
 
 
+def test_upserts_keep_one_row_per_key(spark, tmp_path):
+    out, schema = str(tmp_path / "table"), "word string, cnt bigint"
+    write = upsert_writer(out, ["word"], schema, parts=4)
+
+    def batch(**counts):
+        return spark.createDataFrame(list(counts.items()), schema)
+
+    write(batch(a=1, b=1, c=1, d=1, e=1), 0)
+    files = {path: path.stat().st_mtime_ns for path in (tmp_path / "table").glob("part=*/*.parquet")}
+    write(batch(a=2), 1)
+    assert sum(path.exists() and path.stat().st_mtime_ns == time for path, time in files.items()) == len(files) - 1
+    write(batch(a=2), 1)
+    write(batch(), 2)
+    write(batch(f=7, b=3), 3)
+    assert rows_of(read_written(spark, out, schema)) == [("a", 2), ("b", 3), ("c", 1), ("d", 1), ("e", 1), ("f", 7)]
+    assert spark.read.parquet(out).count() == 6
+
+
+def test_a_stopped_upsert_is_finished(spark, tmp_path):
+    # Made-up stop: the old partition is gone, the merged rows still lie beside the table.
+    out, schema = str(tmp_path / "table"), "word string, cnt bigint"
+    merged = spark.createDataFrame([("a", 2, 0), ("b", 1, 0)], f"{schema}, part int")
+    merged.write.parquet(f"{out}/_staged/5/merged")
+    upsert_writer(out, ["word"], schema, parts=1)(spark.createDataFrame([("a", 2)], schema), 5)
+    assert rows_of(read_written(spark, out, schema)) == [("a", 2), ("b", 1)]
+
+
 def test_log_stream_drops_late_repeats(spark, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     line = '192.0.2.7 - - [27/Mar/2026:08:15:02 +0000] "GET / HTTP/1.1" 200 5'
