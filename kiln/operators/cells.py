@@ -266,6 +266,29 @@ def rows_per_range(cells: DataFrame, boundaries: list[str]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("num")))
 
 
+def even_ranges(cells: DataFrame, ranges: int) -> DataFrame:
+    """``key_range, start_key, end_key, num``: key ranges that hold equally many rows, within one.
+
+    Ranges follow each other without gaps; the first has no start and the last no
+    end. Fewer rows than ``ranges`` give one range each.
+    """
+    rows = number_rows(cells.select("row_key").distinct(), [F.asc("row_key")])
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    place = F.floor((F.col("pos") - 1) * F.least(total, F.lit(ranges)) / total).cast("int")
+    found = rows.groupBy(place.alias("key_range")).agg(F.min("row_key").alias("start_key"), F.count(F.lit(1)).alias("num"))
+    in_order = Window.orderBy("key_range")  # at most ``ranges`` rows
+    return found.select("key_range", F.when(F.col("key_range") > 0, F.col("start_key")).alias("start_key"),
+                        F.lead("start_key").over(in_order).alias("end_key"), "num")
+
+
+def pages(cells: DataFrame, size: int) -> DataFrame:
+    """``page_no, first_key, last_key, num, cells``: the table's rows in key order, ``size`` to a page."""
+    per_row = number_rows(cells.groupBy("row_key").agg(F.count(F.lit(1)).alias("cells")), [F.asc("row_key")])
+    return (per_row.groupBy((F.floor((F.col("pos") - 1) / size) + 1).alias("page_no"))
+            .agg(F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"),
+                 F.count(F.lit(1)).cast("int").alias("num"), F.sum("cells").alias("cells")))
+
+
 def cells_per_column(cells: DataFrame) -> DataFrame:
     return cells.groupBy("table_name", "family", "qualifier").agg(
         F.count(F.lit(1)).alias("cells"))

@@ -83,6 +83,24 @@ def clean_records(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
+def judge_copies(lines: DataFrame) -> DataFrame:
+    """What became of every shipped line: ``log_file, copies, outcome`` and the parsed fields.
+
+    Rows are per distinct line and log file. The first copy of a line, by arrival
+    and log file, is 'loaded', 'unparsed' or 'bad_status'; ``copies`` counts it
+    with its repeats in that file. In other files all are repeats.
+    """
+    per_file = (lines.groupBy(F.unhex(F.sha2("line", 256)).alias("digest"), "log_file")
+                .agg(F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("received_at"), F.any_value("line").alias("line")))
+    arrival = Window.partitionBy("digest").orderBy("received_at", "log_file")  # at most one row per log file
+    ranked = per_file.withColumn("is_first", F.row_number().over(arrival) == 1)
+    judged = classify_lines(ranked.withColumn("line", F.when(F.col("is_first"), F.col("line"))), ("log_file", "copies", "is_first", "line"))
+    outcome = (F.when(~F.col("is_first"), "repeat").when(F.col("reason") == "no_match", "unparsed")
+               .otherwise(F.coalesce("reason", F.lit("loaded"))))
+    return judged.select("log_file", "copies", "ip", "date", F.col("status_int").alias("status"), "method", "url", "ts",
+                         outcome.alias("outcome"))
+
+
 def to_text_records(lines: DataFrame) -> DataFrame:
     """``value``: 'ip,date,status,method,url' of every parsed line, repeats kept."""
     parsed = parse_access_log(lines)
@@ -117,6 +135,26 @@ def approx_clients_per_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("approx_clients")))
 
 
+def client_sketches(lines: DataFrame, log2_size: int = 14) -> DataFrame:
+    """``day, sketch``: a summary of each UTC day's clients, from which any days' clients can be counted.
+
+    A sketch has a bounded size, and its estimates a standard error of about 1%.
+    A repeated line adds nothing to it.
+    """
+    return (parse_access_log(lines).where(F.col("ts").isNotNull()).groupBy(utc_date("ts").alias("day"))
+            .agg(F.hll_sketch_agg("ip", log2_size).alias("sketch")))
+
+
+def clients_of_spans(sketches: DataFrame, spans: DataFrame) -> DataFrame:
+    """``first_day, last_day, clients``: estimated distinct clients of each span of days in ``spans``.
+
+    Each span is looked up day by day; spans without a request have no row.
+    """
+    days = spans.select("first_day", "last_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    return (days.distinct().join(sketches, "day").groupBy("first_day", "last_day")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("clients")))
+
+
 def top_urls(lines: DataFrame, k: int = 20) -> DataFrame:
     counts = hits(lines, "url").groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
     return top_k(counts, [F.desc("hits"), F.asc("url")], k)

@@ -72,6 +72,31 @@ def search(postings: DataFrame, n_files: Column, words: tuple[str, ...]) -> Data
                                             F.sum(F.col("cnt") * F.col("_weight")).alias("score"))
 
 
+def word_positions(files: DataFrame) -> DataFrame:
+    """``word, file_path, word_no, line_no`` of every token, both counted from 1 through its file."""
+    in_lines = F.transform(lines_of("content"), lambda line, number: F.transform(
+        tokens_of(line), lambda word: F.struct(word.alias("word"), (number + 1).cast("bigint").alias("line_no"))))
+    tokens = files.select("file_path", F.posexplode(F.flatten(in_lines)).alias("place", "token"))
+    return tokens.select("token.word", "file_path", (F.col("place") + 1).cast("bigint").alias("word_no"), "token.line_no")
+
+
+def find_phrases(positions: DataFrame, phrases: tuple[str, ...]) -> DataFrame:
+    """``phrase, file_path, word_no, line_no`` of every place where a phrase's words follow each other.
+
+    Each occurrence of a phrase's word names the place where the phrase would
+    begin; a phrase is where all its words name the same place.
+    """
+    words = [(phrase, place, word) for phrase in sorted(set(phrases))
+             for place, word in enumerate(filter(None, phrase.split(" ")))]
+    wanted = positions.sparkSession.createDataFrame(words, "phrase string, place int, word string")
+    sizes = F.create_map(*[F.lit(x) for phrase in sorted(set(phrases)) for x in (phrase, len(list(filter(None, phrase.split(" ")))))])
+    found = (positions.where(F.col("word").isin(sorted({word for _, _, word in words})))
+             .join(F.broadcast(wanted), "word")  # one row per word of the search
+             .groupBy("phrase", "file_path", (F.col("word_no") - F.col("place")).alias("word_no"))
+             .agg(F.count(F.lit(1)).alias("_named"), F.min("line_no").alias("line_no")))
+    return found.where(F.col("_named") == sizes[F.col("phrase")]).select("phrase", "file_path", "word_no", "line_no")
+
+
 def inverted_index(files: DataFrame, distinct: bool = False) -> DataFrame:
     """``word, postings``: the paths a word occurs in, sorted and comma-joined.
 

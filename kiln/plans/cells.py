@@ -16,6 +16,9 @@ from kiln.operators import cells as C
 from kiln.operators.pairs import good_people, lines_named
 from kiln.session import read_written, workspace
 from kiln.sinks.cell_store import CellStore
+from kiln.sinks.sorted_cells import read_sorted_cells, write_sorted_cells
+from kiln.sinks.value_index import search_values, write_value_index
+from kiln.sinks.versions import new_version
 from kiln.sources.tables import read_table
 
 PEOPLE, T1, TEACHER = "people", "t1", "staff:teacher"
@@ -148,6 +151,18 @@ def filter_value_contains(spark: SparkSession, root: str, text: str = "an") -> D
     return latest(spark, root, T1).where(C.value_contains(text)).select(*CELL_OUT)
 
 
+def search_cell_values(spark: SparkSession, root: str, texts: tuple[str, ...] = ("anna", "zo\u00eb", "tutor77", "stra\u00dfe"),
+                       index: str | None = None) -> DataFrame:
+    """Latest cells of all tables that contain any of ``texts``, from the stored index in the folder ``index``.
+
+    Without one the index is written first.
+    """
+    if index is None:
+        index = workspace(spark, "value_index")
+        write_value_index(latest(spark, root), index)
+    return search_values(spark, index, texts)
+
+
 def filter_all(spark: SparkSession, root: str) -> DataFrame:
     """Row key in [row2, row4) and qualifier 'a', as one conjunction."""
     cells = latest(spark, root, T1, C.key_range("row2", "row4"), F.col("qualifier") == "a")
@@ -235,6 +250,31 @@ def rows_per_key_range(spark: SparkSession, root: str,
     return C.rows_per_range(latest(spark, root, PEOPLE), list(boundaries))
 
 
+def resplit_people_table(spark: SparkSession, root: str, ranges: int = 8, out: str | None = None) -> DataFrame:
+    """Store the people table's cell versions by key ranges of equal size, and return the ranges.
+
+    The new layout becomes the newest version of the output in the folder ``out``,
+    one subfolder per range and sorted by key there; readers see it when it is complete.
+    """
+    versions = C.resolve_versions(changes(spark, root, PEOPLE), families(spark, root)).drop("table_name")
+    found = C.even_ranges(versions, ranges).checkpoint()
+    bounds = [row.start_key for row in found.where("key_range > 0").orderBy("key_range").collect()]
+    (versions.withColumn("key_range", C.range_of(bounds)).repartitionByRange("key_range", "row_key")
+     .sortWithinPartitions("key_range", "row_key", "family", "qualifier", "version")
+     .write.partitionBy("key_range").parquet(new_version(out or workspace(spark, "people_ranges"))))
+    return found
+
+
+def browse_people_pages(spark: SparkSession, root: str, size: int = 10, out: str | None = None) -> DataFrame:
+    """Write the people table in key order to the new folder ``out`` and return its pages.
+
+    ``kiln.sinks.sorted_cells.read_page`` opens any of them by its first key.
+    """
+    out = out or workspace(spark, "people_pages")
+    write_sorted_cells(latest(spark, root, PEOPLE).select(*CELL_OUT), out)
+    return C.pages(read_sorted_cells(spark, out), size)
+
+
 def people_wide_view(spark: SparkSession, root: str) -> DataFrame:
     return C.people_wide(latest(spark, root, PEOPLE))
 
@@ -392,3 +432,11 @@ PEOPLE_CHANGES_BETWEEN_SQL = (
     f"{_people_after('SELECT DISTINCT * FROM cell_changes WHERE ts <= 1773532800000')} o FULL JOIN "
     f"{_people_after('SELECT DISTINCT * FROM cell_changes WHERE ts <= 1774137600000')} n "
     "USING (row_key, family, qualifier) WHERE o.value IS DISTINCT FROM n.value")
+BROWSE_PEOPLE_PAGES_SQL = (
+    "SELECT page_no, min(row_key) AS first_key, max(row_key) AS last_key, count(*)::INTEGER AS num, sum(cells)::BIGINT AS cells "
+    "FROM (SELECT row_key, cells, (row_number() OVER (ORDER BY row_key) - 1) // 10 + 1 AS page_no FROM "
+    f"(SELECT row_key, count(*) AS cells FROM {_PEOPLE} GROUP BY row_key)) GROUP BY page_no")
+# A text cast from damaged UTF-8 fails in DuckDB, so bytes outside ASCII are compared through their escapes.
+SEARCH_CELL_VALUES_SQL = (
+    f"SELECT text, table_name, {_OUT} FROM {_LATEST}, (SELECT unnest(['anna', 'zo\u00eb', 'tutor77', 'stra\u00dfe']) AS text) "
+    "WHERE contains(replace(lower(value::VARCHAR), '\\xc3\\x8b', '\\xc3\\xab'), lower(encode(text)::VARCHAR))")

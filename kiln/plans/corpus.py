@@ -61,12 +61,12 @@ def line_count(spark: SparkSession, root: str) -> DataFrame:
     return T.line_count(corpus(spark, root))
 
 
-def inverted_index(spark: SparkSession, root: str) -> DataFrame:
-    """``word, postings``; writes the index as ``word TAB postings`` text."""
-    index = T.inverted_index(corpus(spark, root))
-    out = workspace(spark, "inverted_index")
-    write_text(index, out)
-    return _read_tab_pairs(spark, out, "word", "postings", split_at_last=True)
+def inverted_index(spark: SparkSession, root: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """``word, postings``, written to the folder ``out`` as rows and as ``word TAB postings`` text.
+
+    ``mode='overwrite'`` replaces an earlier output; otherwise one is an error.
+    """
+    return _rows_and_text(T.inverted_index(corpus(spark, root)), out or workspace(spark, "inverted_index"), mode)
 
 
 def inverted_index_distinct(spark: SparkSession, root: str) -> DataFrame:
@@ -114,13 +114,34 @@ def search_files(spark: SparkSession, root: str, words: tuple[str, ...] = ("stra
     return T.search(postings, spark.read.schema("n bigint").parquet(f"{index}/files").scalar(), words)
 
 
-def word_count_by_initial(spark: SparkSession, root: str) -> DataFrame:
-    """Counts written as two word-sorted ``word TAB cnt`` outputs by initial.
+def write_phrase_index(files: DataFrame, out: str) -> None:
+    """Write every word's places in ``files``, in order of words, to the new folder ``out``."""
+    order = ("word", "file_path", "word_no")
+    T.word_positions(files).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(out)
+
+
+def phrase_search(spark: SparkSession, root: str,
+                  phrases: tuple[str, ...] = ("hen hen", "zu ta", "ka hen ta", "C++ \u00c4rger"),
+                  index: str | None = None) -> DataFrame:
+    """Every place where one of ``phrases`` stands word for word, from the stored index in the folder ``index``.
+
+    Without one the index is written first. Phrases run on over line ends.
+    """
+    if index is None:
+        index = workspace(spark, "phrase_index")
+        write_phrase_index(corpus(spark, root), index)
+    places = read_written(spark, index, "word string, file_path string, word_no bigint, line_no bigint")
+    return T.find_phrases(places, phrases)
+
+
+def word_count_by_initial(spark: SparkSession, root: str, out: str | None = None,
+                          mode: str = "errorifexists") -> DataFrame:
+    """Counts written to ``out`` as two word-sorted ``word TAB cnt`` outputs by initial.
 
     Returns ``word, cnt, bucket`` read back from the outputs.
     """
-    out = workspace(spark, "word_count_by_initial")
-    write_by_initial(T.word_count(corpus(spark, root)), out)
+    out = out or workspace(spark, "word_count_by_initial")
+    write_by_initial(T.word_count(corpus(spark, root)), out, mode=mode)
     return read_key_counts(spark, out)
 
 
@@ -128,12 +149,10 @@ def read_small_files(spark: SparkSession, root: str) -> DataFrame:
     return T.small_files(corpus(spark, root))
 
 
-def merge_small_files(spark: SparkSession, root: str) -> DataFrame:
-    """Small files merged per base name; written as ``file_name TAB content``."""
+def merge_small_files(spark: SparkSession, root: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Small files merged per base name, written like the inverted index: ``file_name, content``."""
     merged = T.merge_by_name(T.small_files(corpus(spark, root)))
-    out = workspace(spark, "merge_small_files")
-    write_text(merged, out)
-    return _read_tab_pairs(spark, out, "file_name", "content")
+    return _rows_and_text(merged, out or workspace(spark, "merge_small_files"), mode)
 
 
 def merge_small_files_by_path(spark: SparkSession, root: str) -> DataFrame:
@@ -169,14 +188,12 @@ def line_count_publish(spark: SparkSession, root: str, counter_id: str = "corpus
     return publish(spark, counter or new_counter(spark), counter_id, run_id or "run-1", T.line_count(corpus(spark, root)))
 
 
-def _read_tab_pairs(spark: SparkSession, path: str, key: str, value: str,
-                    split_at_last: bool = False) -> DataFrame:
-    """Read ``key TAB value`` lines, split at the first tab, or at the last
-    one when keys may hold tabs and values cannot."""
-    df = spark.read.text(path)
-    pattern = r"(?s)^(.*)\t([^\t]*)$" if split_at_last else r"(?s)^([^\t]*)\t(.*)$"
-    return df.select(F.regexp_extract("value", pattern, 1).alias(key),
-                     F.regexp_extract("value", pattern, 2).alias(value))
+def _rows_and_text(rows: DataFrame, out: str, mode: str) -> DataFrame:
+    """Write ``rows`` to ``out/rows`` and from there as text to ``out/text``; return them as written."""
+    rows.write.mode(mode).parquet(f"{out}/rows")
+    written = rows.sparkSession.read.schema(rows.schema).parquet(f"{out}/rows")
+    write_text(written, f"{out}/text", mode=mode)
+    return written
 
 
 # Expected-result SQL for DuckDB over the same tables, one statement per job.

@@ -5,21 +5,22 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.logs import LOG_PATTERN, utc_date
 from kiln.operators import logs as L
 from kiln.session import exists, read_written, workspace, write_marker
-from kiln.sinks.counter import CounterTable, new_counter, publish_runs
+from kiln.sinks.counter import CounterTable, new_counter, publish, publish_runs
 from kiln.sinks.text import write_sorted_text
-from kiln.sinks.versions import read_newest, write_version
+from kiln.sinks.versions import new_version, read_newest, write_version
 from kiln.sources.tables import read_table
 
 RECORD_COLS = ("ip", "date", "status", "method", "url")
 RECORDS = "ip string, date string, status int, method string, url string"
 DAY_RECORDS = f"{RECORDS}, ts timestamp, day date"
 VISITS = "ip string, started_at timestamp, ended_at timestamp, hits bigint, entry_url string"
+LINE_COUNTS = "log_file string, lines bigint, repeats bigint, unparsed bigint, bad_status bigint, loaded bigint"
 LOADED = f"line string, {RECORDS}, ts timestamp, batch date"
 
 
@@ -165,6 +166,47 @@ def approx_distinct_clients_per_day(spark: SparkSession, root: str) -> DataFrame
     return L.approx_clients_per_day(log_lines(spark, root))
 
 
+def weekly_active_clients(spark: SparkSession, root: str, days: int = 7, summaries: str | None = None) -> DataFrame:
+    """``day, clients``: estimated clients of the ``days`` days up to each day with requests.
+
+    They are counted from the daily summaries in the folder ``summaries``; without
+    one these are written first.
+    """
+    if summaries is None:
+        summaries = workspace(spark, "daily_clients")
+        L.client_sketches(log_lines(spark, root)).write.parquet(summaries)
+    stored = read_written(spark, summaries, "day date, sketch binary")
+    spans = stored.select(F.date_sub("day", days - 1).alias("first_day"), F.col("day").alias("last_day"))
+    return L.clients_of_spans(stored, spans).select(F.col("last_day").alias("day"), "clients")
+
+
+def audited_log_load(spark: SparkSession, root: str, out: str | None = None, counter: CounterTable | None = None,
+                     run_id: str = "run-1") -> DataFrame:
+    """Load the clean log table and account for every shipped line, per log file.
+
+    One pass writes the loaded lines with what became of all others as the newest
+    version of the output in the folder ``out``; the counts per log file follow from it.
+    The number of loaded lines is taken during that write and added to ``counter``
+    once per ``run_id``.
+    """
+    target, loaded = new_version(out or workspace(spark, "audited_log")), Observation()
+    (L.judge_copies(log_lines(spark, root)).observe(loaded, F.count_if(F.col("outcome") == "loaded").alias("n"))
+     .write.partitionBy("outcome").parquet(f"{target}/lines"))
+    written = read_written(spark, f"{target}/lines", "log_file string, copies bigint, outcome string")
+
+    def first(outcome: str) -> Column:
+        return F.count_if(F.col("outcome") == outcome)
+
+    (written.groupBy("log_file").agg(F.sum("copies").alias("lines"), first("unparsed").alias("unparsed"),
+                                     first("bad_status").alias("bad_status"), first("loaded").alias("loaded"))
+     .withColumn("repeats", F.col("lines") - F.col("unparsed") - F.col("bad_status") - F.col("loaded"))
+     .select("log_file", "lines", "repeats", "unparsed", "bad_status", "loaded").write.parquet(f"{target}/counts"))
+    write_marker(spark, f"{target}/_SUCCESS")
+    publish(spark, counter or new_counter(spark), "loaded_log_lines", run_id,
+            spark.createDataFrame([(loaded.get["n"],)], "n bigint"))
+    return read_written(spark, f"{target}/counts", LINE_COUNTS)
+
+
 def top_urls(spark: SparkSession, root: str) -> DataFrame:
     return L.top_urls(log_lines(spark, root), 20)
 
@@ -271,3 +313,11 @@ DAILY_LINE_COUNTS_SQL = (
     "SELECT run_id, lines, sum(lines) OVER (ORDER BY run_id)::BIGINT AS total FROM (SELECT "
     "strftime(received_at::DATE, '%Y-%m-%d') AS run_id, count(*)::BIGINT AS lines FROM access_log_lines GROUP BY 1)")
 SQL_COUNT_SQL = "SELECT count(*)::BIGINT AS num FROM access_log_lines"
+AUDITED_LOG_LOAD_SQL = (
+    "SELECT log_file, count(*)::BIGINT AS lines, count(*) FILTER (WHERE copy > 1)::BIGINT AS repeats, "
+    "count(*) FILTER (WHERE copy = 1 AND ip IS NULL)::BIGINT AS unparsed, "
+    "count(*) FILTER (WHERE copy = 1 AND ip IS NOT NULL AND status IS NULL)::BIGINT AS bad_status, "
+    "count(*) FILTER (WHERE copy = 1 AND status IS NOT NULL)::BIGINT AS loaded FROM (SELECT log_file, copy, "
+    f"CASE WHEN regexp_matches(line, {_RX}) THEN ip END AS ip, CASE WHEN regexp_matches(line, {_RX}) THEN {_INT_STATUS} END AS status "
+    f"FROM (SELECT log_file, line, {_PARSED_COLS}, row_number() OVER (PARTITION BY line ORDER BY received_at, log_file) AS copy "
+    "FROM access_log_lines)) GROUP BY log_file")

@@ -16,15 +16,16 @@ def _roster(spark: SparkSession, root: str) -> DataFrame:
     return R.classify_roster(read_table(spark, root, "roster_lines"))
 
 
-def roster_join(spark: SparkSession, root: str) -> DataFrame:
+def roster_join(spark: SparkSession, root: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Students with their class names, written as ``id,name,class_name`` text.
 
-    Lines with too few fields go to a quarantine folder beside the output.
+    Both that text and a quarantine of lines with too few fields go to the folder
+    ``out``; ``mode='overwrite'`` replaces an earlier output.
     """
     roster = _roster(spark, root)
-    out = workspace(spark, "roster_join")
-    R.roster_bad_lines(roster).write.parquet(f"{out}/quarantine")
-    write_text(R.roster_join(roster), f"{out}/joined", sep=",")
+    out = out or workspace(spark, "roster_join")
+    R.roster_bad_lines(roster).write.mode(mode).parquet(f"{out}/quarantine")
+    write_text(R.roster_join(roster), f"{out}/joined", sep=",", mode=mode)
     parts = comma_fields("value")
     return spark.read.text(f"{out}/joined").select(
         field(parts, 0).alias("id"), field(parts, 1).alias("name"),
@@ -47,11 +48,11 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "city_sale_lines")
 
 
-def max_sale_with_ties(spark: SparkSession, root: str) -> DataFrame:
-    """The top sale and its cities, written as ``max_sale TAB cities``."""
+def max_sale_with_ties(spark: SparkSession, root: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """The top sale and its cities, written to the folder ``out`` as ``max_sale TAB cities``."""
     result = R.max_sale_with_ties(_sales(spark, root))
-    out = workspace(spark, "max_sale")
-    write_text(result, out)
+    out = out or workspace(spark, "max_sale")
+    write_text(result, out, mode=mode)
     text = spark.read.text(out)
     return text.select(F.substring_index("value", "\t", 1).cast("bigint").alias("max_sale"),
                        F.expr("substr(value, instr(value, '\t') + 1)").alias("cities"))
@@ -73,19 +74,19 @@ def _scores(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "score_lines")
 
 
-def score_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """Ranked score rows, also written as sorted text (replacing earlier output).
+def score_ranking(spark: SparkSession, root: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Ranked score rows, also written as sorted text, both to the folder ``out``.
 
     Invalid lines go to a quarantine folder; the ranked rows are written once
     and read back, so the text output and the result come from one ranking.
     """
     lines = _scores(spark, root)
-    out = workspace(spark, "score_ranking")
-    R.score_bad_lines(lines).write.parquet(f"{out}/quarantine")
-    R.score_ranking(lines).write.parquet(f"{out}/ranked")
+    out = out or workspace(spark, "score_ranking")
+    R.score_bad_lines(lines).write.mode(mode).parquet(f"{out}/quarantine")
+    R.score_ranking(lines).write.mode(mode).parquet(f"{out}/ranked")
     ranked = spark.read.parquet(f"{out}/ranked")
     value = F.concat_ws(",", "chinese", "math", "english", "total")
-    write_sorted_text(ranked, f"{out}/text", value, [F.col("pos")], mode="overwrite")
+    write_sorted_text(ranked, f"{out}/text", value, [F.col("pos")], mode=mode)
     return ranked.select("chinese", "math", "english", "total", "pos")
 
 

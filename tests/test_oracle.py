@@ -80,6 +80,9 @@ CASES = {
     "cell_bad_changes": (cells.cell_bad_changes, cells.CELL_BAD_CHANGES_SQL),
     "maintain_people_table": (cells.maintain_people_table, cells.MAINTAIN_PEOPLE_TABLE_SQL),
     "people_changes_between": (cells.people_changes_between, cells.PEOPLE_CHANGES_BETWEEN_SQL),
+    "browse_people_pages": (cells.browse_people_pages, cells.BROWSE_PEOPLE_PAGES_SQL),
+    "search_cell_values": (cells.search_cell_values, cells.SEARCH_CELL_VALUES_SQL),
+    "audited_log_load": (logs.audited_log_load, logs.AUDITED_LOG_LOAD_SQL),
     "put_wide_rows": (cells.put_wide_rows, cells.PUT_WIDE_ROWS_SQL),
 }
 
