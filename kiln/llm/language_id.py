@@ -39,7 +39,7 @@ SLACK_BITS, SLACK_ERRORS = 2.0, 8.0
 def _letter_table() -> np.ndarray:
     """For each code point its lower case if it is a letter, else the gap."""
     table = np.full(0x110000, GAP, np.uint32)
-    for point in range(0x30000):
+    for point in range(len(table)):
         sign = chr(point)
         if sign.isalpha():
             lower = sign.lower()

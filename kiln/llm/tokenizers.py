@@ -71,7 +71,10 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
         known = self.known
-        split = [_lowered(text).replace("\n", " ").split(" ") for text in texts]
+        # Special strings are matched before letters are lowered, so texts that may hold one are encoded whole.
+        marked = [at for at, text in enumerate(texts) if "<|" in text]
+        whole = self.tokenizer.encode_batch_fast([texts[at] for at in marked], add_special_tokens=False)
+        split = [[] if "<|" in text else text.replace("\u03a3", "\u03c3").lower().replace("\n", " ").split(" ") for text in texts]
         new = set().union(*split).difference(known)
         runs, parts, stems = set(), set(), {}
         for word in new:
@@ -86,12 +89,10 @@ class WordEncoder:
         self._learn_runs(list(runs.difference(known)))
         self._learn_one_by_one(list(parts.difference(known)))
         known.update((word, known[stem] + known[word[len(stem):]]) for word, stem in stems.items())
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-
-def _lowered(text: str) -> str:
-    """Lower case letter by letter, as the tokenizer does; special strings are matched before that."""
-    return text if "<|" in text else text.replace("\u03a3", "\u03c3").lower()
+        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
+        for at, found in zip(marked, whole, strict=True):
+            encoded[at] = np.array(found.ids, "<u4").tobytes()
+        return encoded
 
 
 @functools.lru_cache(maxsize=2)

@@ -104,11 +104,15 @@ class Tree:
             ahead += [(kid, at[nearest == k]) for k, kid in enumerate(kids) if (nearest == k).any()]
         return found
 
-    def visits(self, queries: np.ndarray, most: int) -> Iterator[list[int]]:
-        """For each query its first ``most`` leaves, best bin first."""
+    def visits(self, queries: np.ndarray, most: int, held: np.ndarray | None = None, wanted: int = 0) -> Iterator[list[int]]:
+        """For each query its first ``most`` leaves, best bin first.
+
+        ``held`` counts the vectors in each leaf; with it, further leaves follow
+        until those visited hold ``wanted`` vectors.
+        """
         for products in queries @ np.array(self.centres).T:
-            queue, order = [(0.0, 0)], []
-            while queue and len(order) < most:
+            queue, order, seen = [(0.0, 0)], [], 0
+            while queue and (len(order) < most or (held is not None and seen < wanted)):
                 node = heapq.heappop(queue)[1]
                 while self.children[node]:  # down the best branch; the others wait in the queue
                     first, *others = sorted(self.children[node], key=lambda kid: -products[kid])
@@ -116,6 +120,7 @@ class Tree:
                         heapq.heappush(queue, (-products[kid], kid))
                     node = first
                 order.append(self.leaf[node])
+                seen += 0 if held is None else held[order[-1]]
             yield order
 
 
@@ -187,12 +192,15 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.
 
     def visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            orders = list(tree.visits(matrix(batch.column("embedding")), most)) if batch.num_rows else []
+            orders = list(tree.visits(matrix(batch.column("embedding")), most, held, k + 1)) if batch.num_rows else []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(orders, pa.list_(pa.int64()))],
                                              names=["vec_id", "embedding", "leaves"])
 
     by_leaf = vectors.mapInArrow(filed, "vec_id bigint, embedding array<float>, leaf bigint").checkpoint()
     sizes = by_leaf.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / CELL).cast("int").alias("cells"))
+    held = np.zeros(tree.n_leaves, np.int64)
+    for row in by_leaf.groupBy("leaf").count().collect():
+        held[row["leaf"]] = row["count"]
     groups = -(-n_queries * most // (tree.n_leaves * CELL))  # of queries that meet one cell
     cells = (by_leaf.join(F.broadcast(sizes), "leaf")  # at most one row per leaf of the sample's tree
              .withColumn("cell", F.pmod(F.xxhash64("vec_id"), "cells").cast("int"))

@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kiln.llm import (jaccard_join, language_id, packing, quality_classifier, quality_rules, source_mixing,
                       token_counts)
-from kiln.llm.tokenizers import load_tokenizer, tokenizer_path
+from kiln.llm.tokenizers import WordEncoder, load_tokenizer, tokenizer_path
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, size string, score string"
 WORDS = [f"w{i}" for i in range(300)]
@@ -49,6 +50,26 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack(empty).count() == 0
 
 
+def test_word_encoder_near_special_strings():
+    tokenizer = load_tokenizer("word_bpe_49k.json")
+    texts = ["<| İ!", "<|endoftext|>İ!", "a <|ENDOFTEXT|> B", "İ!", "ΟΔΟΣ <|", "x"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in WordEncoder(tokenizer).encode(texts)]
+    assert got == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_letters_of_all_planes_are_letters():
+    codes, bounds = language_id.trigrams(["\U00030000\U00031000", "12"])
+    last = codes & ((1 << language_id.BITS) - 1)
+    assert (last[bounds[0]:bounds[1]] != language_id.GAP).any() and (last[bounds[1]:bounds[2]] == language_id.GAP).all()
+
+
+def test_ids_in_the_filter_pass_it(spark):
+    ids = spark.range(0, 40000, 7).select(F.col("id").alias("doc_id"))
+    rows = spark.range(40000).select(F.col("id").alias("doc_id"))
+    passed = {r.doc_id for r in rows.where(quality_rules.may_be_in(ids, "doc_id")).collect()}
+    assert set(range(0, 40000, 7)) <= passed and len(passed) < 6000
+
+
 def test_token_counts_equal_the_library(docs, empty):
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))

@@ -78,6 +78,16 @@ def test_vector_search_recall_and_odd_vectors(spark):
     assert vector_search.search(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_leaves_are_visited_until_they_hold_enough(spark):
+    random = np.random.default_rng(5)
+    centres = np.eye(10, 12) * 50
+    vectors = (centres[np.repeat(np.arange(10), 400)] + random.normal(size=(4000, 12))).tolist()
+    vectors += [(np.eye(12)[11] * 90 + random.normal(size=12)).tolist() for _ in range(24)]  # a small group apart
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<float>")
+    found = vector_search.search(table, F.col("vec_id") % 6 == 0, k=40).groupBy("query_id").count().collect()
+    assert len(found) == 671 and {r["count"] for r in found} == {40}
+
+
 @pytest.mark.parametrize("text", ["[INST]", "[\\INST]", "<\\\\/s>", "a [ [/INST] </s> \\", "<s></s>[ROLE]x[TEXT]", ""])
 def test_escaping_is_reversible(text):
     escaped = chat_format.escape(text)
