@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm.batches import map_rows, texts_of
 from kiln.llm.components import connected_components
+from kiln.llm.id_filter import may_be_in
 from kiln.session import shared_root
 from kiln.sources.tables import read_table
 
@@ -46,6 +47,8 @@ CLASS_RATIO = 1.5
 REMEMBERED = 200_000
 #: Members of a list compared at once; longer lists are compared block by block.
 BLOCK = 1024
+#: Members of a long list, about so many, that are compared with all others in the first scan.
+ANCHORS = 4
 
 BASE = 0x100000001B3
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -178,19 +181,20 @@ def across(sizes: np.ndarray, maps: np.ndarray, labels: np.ndarray, percent: int
 def scan_lists(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs a, b of sets to compare, from the rows of inverted lists.
 
-    ``lists`` has list (its id), members, node, size, bitmap and label. Without
-    labels (null) each list gives a forest, otherwise all pairs across labels.
+    ``lists`` has list (its id), members, node, size, bitmap, label and is_everywhere.
+    A long list is compared in blocks: each member is in one of them, and in all if
+    it is_everywhere. Without labels (null) each block gives a forest, otherwise all
+    pairs across labels.
     """
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = (lists.withColumn("blocks", blocks)
-             .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("list", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "node", "size", "bitmap", "label")
-             .repartition("list", "i", "j").sortWithinPartitions("list", "i", "j", "node"))
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    dealt = (lists.withColumn("block", F.explode(F.when(F.col("is_everywhere"), F.sequence(F.lit(0), blocks - 1))
+                                                 .otherwise(F.array(own))))
+             .select("list", "block", "node", "size", "bitmap", "label")
+             .repartition("list", "block").sortWithinPartitions("list", "block", "node"))
 
     def compare(rows: pa.Table) -> tuple[list[int], list[int]]:
-        key = np.stack([rows[name].to_numpy() for name in ("list", "i", "j")])
+        key = np.stack([rows[name].to_numpy() for name in ("list", "block")])
         heads = np.flatnonzero(np.append(True, (key[:, 1:] != key[:, :-1]).any(0)))
         nodes, sizes = rows["node"].to_numpy(), rows["size"].to_numpy()
         bitmaps = rows["bitmap"].to_pylist()
@@ -215,7 +219,7 @@ def scan_lists(lists: DataFrame, percent: int) -> DataFrame:
             if not rows.num_rows:
                 continue
             last = np.ones(rows.num_rows, bool)
-            for name in ("list", "i", "j"):
+            for name in ("list", "block"):
                 values = rows[name].to_numpy()
                 last &= values == values[-1]
             cut = int(rows.num_rows - last.sum())
@@ -290,21 +294,27 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     about = every.where("size > 0").groupBy("node").agg(F.first("size").alias("size"), F.first("bitmap").alias("bitmap"),
                                                         F.min("doc_id").alias("doc_id"))
     lists = met.checkpoint()  # without bitmaps, which take most room once they are dealt by list
-    unlabelled = lists.withColumn("label", F.lit(None).cast("bigint"))
+    # A few members of a long list meet all others, and so tie its blocks together.
+    meets_all = F.pmod(F.xxhash64("node", "list"), "members") < ANCHORS
+    unlabelled = lists.withColumn("label", F.lit(None).cast("bigint")).withColumn("is_everywhere", meets_all)
     pairs = scan_lists(unlabelled.join(about, "node"), percent).checkpoint()
     # The second scan can only find sets that have a pair here, so the others' n-grams are never needed.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = about.join(ends, "node", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
-    sets = (map_rows(docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text"), hashed,
+    # Their documents are picked by a filter; the few others that pass it add sets that no pair asks for.
+    ids = about.join(ends, "node", "left_semi").select("doc_id")
+    sets = (map_rows(docs.where(may_be_in(ids, "doc_id", bits=25)).select("text"), hashed,
                      "node bigint, ngrams array<bigint>").dropDuplicates(["node"]).checkpoint())
 
     first = linked(pairs, sets, percent).checkpoint()
     labels = connected_components(first)
     labelled = (lists.join(labels.withColumnRenamed("component", "label"), "node", "left")
                 .withColumn("label", F.coalesce("label", "node")))
-    # Only lists that still hold several components can join any.
-    mixed = labelled.groupBy("list").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    rest = labelled.join(mixed, "list", "left_semi").join(about, "node")
+    # Only lists that still hold several components can join any. Of two members in different
+    # components, one at least is outside the list's largest, and those meet all others.
+    mixed = (labelled.groupBy("list", "label").count().groupBy("list")
+             .agg(F.count(F.lit(1)).alias("components"), F.max_by("label", "count").alias("largest")).where("components > 1"))
+    rest = (labelled.join(mixed, "list").withColumn("is_everywhere", F.col("label") != F.col("largest"))
+            .drop("components", "largest").join(about, "node"))
     second = linked(scan_lists(rest, percent), sets, percent)
     groups = connected_components(first.union(second))
 
@@ -327,12 +337,15 @@ def text_key() -> Column:
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, with its columns as they are."""
-    # One key for the join and for repeated rows, so that texts are shuffled once.
     row = F.xxhash64("doc_id", "text_key").alias("row")
-    kept = similar_documents(docs, words, percent).where("is_first").select(row).distinct()
+    groups = (similar_documents(docs, words, percent).groupBy(row)
+              .agg(F.min("is_first").alias("is_first"), F.count(F.lit(1)).alias("copies")).checkpoint())
     whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("bigint").alias("doc_id"), text_key().alias("text_key"))
-    return (whole.select("*", row).join(kept, "row", "left_semi")
-            .dropDuplicates(["row", "doc_id", "text_key"]).select("doc.*"))
+    # Most documents stand alone. Only texts that may have to go, or that repeat, are shuffled.
+    is_open = may_be_in(groups.where("NOT is_first OR copies > 1"), "row", bits=25)
+    unsure = (whole.select("*", row).where(is_open).join(groups.where("is_first"), "row", "left_semi")
+              .dropDuplicates(["row", "doc_id", "text_key"]))
+    return whole.select("*", row).where(~is_open).unionByName(unsure).select("doc.*")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.llm.id_filter import may_be_in
 from kiln.sources.tables import read_table
 
 WHITE = r"[\x20\x09-\x0D]+"
@@ -29,8 +30,6 @@ WINDOW = 5
 BUCKETS = 10_000
 PRIOR = 10.0
 MIN_SCORE = -0.2
-#: Trusted ids are looked up in so many bits (2 to this power, 512 KB) before any text is shuffled.
-FILTER_BITS = 22
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -88,23 +87,6 @@ def buckets_of(text: Column, buckets: int = BUCKETS) -> Column:
         lambda x: F.pmod(x, F.lit(buckets)).cast("int")))
 
 
-def may_be_in(ids: DataFrame, name: str) -> Column:
-    """Whether a row's id can be among ``ids``: true for all that are, and for few others.
-
-    Ids are hashed to one bit each of 2 ** FILTER_BITS, which all tasks hold.
-    """
-    bit = F.shiftrightunsigned(F.xxhash64(name), 64 - FILTER_BITS)
-
-    def in_word(of: Column) -> Column:
-        return of.bitwiseAND(63).cast("int")
-
-    words = (ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("id"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), in_word(F.col("bit")))).alias("word")))
-    every = ids.sparkSession.range(1 << FILTER_BITS - 6).join(words, "id", "left").na.fill(0, ["word"])
-    table = every.agg(F.sort_array(F.collect_list(F.struct("id", "word")))["word"]).scalar()
-    return F.call_function("shiftright", F.get(table, F.shiftright(bit, 6)), in_word(bit)).bitwiseAND(1) == 1
-
-
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """The log of each bucket's share of trusted n-grams over its share of all n-grams.
 
@@ -112,16 +94,14 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> l
     document. Each raw count gets PRIOR more, each trusted one as much in
     proportion, so that rare n-grams weigh little in a small corpus.
     """
-    ids = trusted.select("doc_id").distinct()
+    ids = trusted.select("doc_id", F.lit(1).alias("is_trusted")).distinct()
     # Only texts that may be trusted are shuffled to meet the ids.
-    likely = docs.select("doc_id", "text").where(may_be_in(ids, "doc_id")).join(ids, "doc_id", "left_semi")
-
-    def counted(texts: DataFrame, target: int) -> DataFrame:
-        found = texts.select(F.explode(buckets_of(F.col("text"), buckets)).alias("bucket")).groupBy("bucket").count()
-        return found.select("bucket", (F.col("count") * target).alias("target"), (F.col("count") * (1 - target)).alias("raw"))
-
-    counts = (counted(docs, 0).union(counted(likely, 1)).groupBy("bucket")
-              .agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")))
+    is_likely = may_be_in(ids, "doc_id")
+    likely = docs.select("doc_id", "text").where(is_likely).join(ids, "doc_id", "left")
+    flagged = (docs.where(~is_likely).select("text", F.lit(0).alias("is_trusted"))
+               .union(likely.select("text", F.coalesce("is_trusted", F.lit(0)))))
+    counts = (flagged.select("is_trusted", F.explode(buckets_of(F.col("text"), buckets)).alias("bucket"))
+              .groupBy("bucket").agg(F.sum("is_trusted").alias("target"), F.count(F.lit(1)).alias("raw")))
     every = (docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
              .join(counts, "bucket", "left").na.fill(0))
     totals = every.agg(F.sum("target").alias("all_target"), F.sum("raw").alias("all_raw"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm import (jaccard_join, language_id, packing, quality_classifier, quality_rules, source_mixing,
                       token_counts)
+from kiln.llm.id_filter import may_be_in
 from kiln.llm.tokenizers import WordEncoder, load_tokenizer, tokenizer_path
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, size string, score string"
@@ -66,7 +67,7 @@ def test_letters_of_all_planes_are_letters():
 def test_ids_in_the_filter_pass_it(spark):
     ids = spark.range(0, 40000, 7).select(F.col("id").alias("doc_id"))
     rows = spark.range(40000).select(F.col("id").alias("doc_id"))
-    passed = {r.doc_id for r in rows.where(quality_rules.may_be_in(ids, "doc_id")).collect()}
+    passed = {r.doc_id for r in rows.where(may_be_in(ids, "doc_id")).collect()}
     assert set(range(0, 40000, 7)) <= passed and len(passed) < 6000
 
 
@@ -117,6 +118,22 @@ def test_similar_documents_match_all_pairs(spark, empty, words, percent):
     assert got == {i: (sizes[i], group[i]) for i in range(len(texts))}
 
 
+def test_long_lists_lose_no_link(spark, monkeypatch):
+    # Near copies of one text in lists of many blocks, some in chains that no single member links.
+    monkeypatch.setattr(jaccard_join, "BLOCK", 8)
+    random, texts = np.random.default_rng(9), []
+    for start in range(3):
+        base = [f"g{start}w{i}" for i in range(60)]
+        for n in range(90):
+            copy = list(base)
+            copy[random.integers(60) if n % 3 else 5 + n // 2] = f"e{n}"
+            texts.append(" ".join(copy[: 60 - n % 4]))
+    group, sizes = brute_components(texts, 5, 80)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(rows).collect()}
+    assert got == {i: (sizes[i], group[i]) for i in range(len(texts))}
+
+
 def test_one_of_each_group(docs, empty):
     kept = jaccard_join.one_of_each_group(docs)
     assert kept.columns == docs.columns
