@@ -1,18 +1,23 @@
-"""Main text of web pages, found by deducing each host's page template.
-
-Tags and text blocks are the tokens of a page. Tokens that occur equally often
-on every page of a host form an equivalence class; sums of page hashes, weighted
-by the counts, tell equal occurrence vectors apart without gathering a host's
-pages anywhere. Pages of equal content count once, since copies of one page say
-nothing about what its host's pages share. A host may have pages of several
-designs, so classes are sought among all its pages and among those of each design,
-which is told by the layout elements and their names. A class that holds tags and covers most pages belongs to the
-template, and so do its text blocks: captions, notices, imprints. (Text that the
-page itself marks as its article stays, since copies of one article may fill a host.) What
-the template leaves open are slots. Those inside elements that their tag, class
-or id names as navigation, advert, form and the like are dropped, and the others
-are the page's main text. A form or named element around the article itself is
-a wrapper and stays.
+"""Main text of web pages, found by deducing the templates of their hosts.
+
+A text block and the element that holds it are told apart by their path, the names
+of the enclosing elements, so the same words in two places of a page are two tokens.
+Tokens that occur equally often on every page form an equivalence class; sums of
+page hashes, weighted by the counts, tell equal occurrence vectors apart without
+gathering a host's pages anywhere. Pages of equal content count once, since copies
+of one page say nothing about what its host's pages share.
+
+A class is valid if it covers most pages and holds an element. Its texts nest in the
+template where their element holds next to nothing else on all pages: captions,
+notices, imprints. An element whose texts differ is a slot, and paragraphs that many
+articles share stay in it. Classes are sought among a host's pages, among those of each
+of its designs (told by the layout elements and their names), and among all pages of
+a design, so that a host of one page has a template too. Text that the page itself marks
+as its article stays, since copies of one article may fill a host.
+
+Slots inside elements that their tag, class or id names as navigation, advert, form and
+the like are dropped, and the others are the page's main text. A form or named element
+around the article itself is a wrapper and stays.
 
 White space within a block becomes one space and blocks are joined by an empty
 line. A null or empty page has an empty text. Unclosed and stray tags are
@@ -24,7 +29,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from hashlib import blake2b
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +40,11 @@ from pyspark.sql import functions as F
 from kiln.llm.batches import map_rows, texts_of
 from kiln.sources.tables import read_table
 
-PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                   r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|[^<]+|<", re.S | re.I)
+TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)")
+#: What may stand between a tag's name and its end, quoted values whole.
+ATTRIBUTES = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+")
+#: Elements that hold no markup or none to be shown, with their ends.
+UNSHOWN = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "textarea", "svg")}
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form "
@@ -55,79 +65,170 @@ _PLACE = (r"(?:\d+|left|right|top|bottom|site|page|main|primary|secondary|global
 #: Whole names made of what lies aside and where: site-footer, but not has-comments.
 SIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_SIDE}(?:[_-]+(?:{_SIDE}|{_PLACE}))*(?!\S)", re.I)
 
-#: Copies of each host's template, so that a large host's pages spread over as many tasks.
+#: Copies of each template, so that the pages of a large host spread over as many tasks; adaptive
+#: execution splits what is still too large.
 SALTS = 16
-#: Share of a host's or design's pages that a template class covers, and the fewest pages to tell it from chance.
-COVERED, FEWEST = 0.6, 5
-
-#: A token that every page has once; no text block is a blank.
-PAGE = " "
-TEXT_KIND, TAG_KIND, PAGE_KIND = range(3)
-
-PARSED = ("page_id bigint, url string, blocks array<struct<text:string,is_main:boolean>>, tokens map<string,int>, "
-          "content bigint, design bigint")
-#: Layout elements with their names; those of running text differ from page to page.
-LAYOUT = re.compile(r"<(?:body|main|div|section|article|nav|aside|header|footer) [^<]*>")
-#: Stands for all designs of a host.
-ANY_DESIGN = 0
-
-
-def parse(page: str) -> tuple[list[tuple[str, bool]], Counter]:
-    """The blocks outside side elements with whether the page marks them as main, and how often each tag and each block occurs."""
-    blocks: list[tuple[str, int, int | None]] = []
-    tokens: Counter = Counter()
-    # Open elements, each with the side element it lies in (0: none) and the one that its article lies in.
-    stack: list[tuple[str, int, int | None]] = []
-    sides: list[tuple[int, bool, bool]] = [(0, True, False)]  # parent, may be a wrapper, is a form
-    titled: set[int] = set()
-    text: list[str] = []
-
-    def flush() -> None:
-        block = " ".join(html.unescape("".join(text)).split())
-        text.clear()
-        if block:
-            tokens[block] += 1
-            blocks.append((block, *(stack[-1][1:] if stack else (0, None))))
-
-    for piece in PIECE.finditer(page):
-        name = piece[3]
-        if name is None:
-            if piece[1] is None and not piece[0].startswith(("<!", "<?")):
-                text.append(piece[0])
+#: Share of the pages that a template class covers, and the fewest pages to tell it from chance.
+COVERED, FEWEST = 0.6, 3
+#: Share of an element's texts that belong to the template where the element does.
+NESTED = 0.9
+
+#: Stands for the page's outermost element, which every page has once.
+PAGE = 0
+
+PARSED = ("page_id bigint, url string, blocks array<struct<text:string,token:bigint>>, "
+          "tokens array<struct<token:bigint,path:bigint,n:int>>, content bigint, design bigint")
+LAYOUT = frozenset("body main div section article nav aside header footer".split())
+DIGITS = re.compile(r"\d+")
+
+
+def pieces(page: str) -> Iterator[tuple[str | None, str, str]]:
+    """The page's texts as (None, "", text) and its tags as (name, "/" if closing, attributes), in one pass.
+
+    A quote without a partner does not hide the end of its tag, and signs after the
+    last tag's end are text.
+    """
+    at, last, unpaired = 0, page.rfind(">"), 0
+    while at < len(page):
+        opened = page.find("<", at)
+        if opened < 0:
+            yield None, "", page[at:]
+            return
+        if opened > at:
+            yield None, "", page[at:opened]
+        if page.startswith("<!--", opened):
+            closed = page.find("-->", opened + 4)
+            if closed < 0:
+                return
+            at = closed + 3
             continue
-        name = name.lower()
-        if name in BLOCKS:
-            flush()
-        elif name == "br":
-            text.append(" ")
-        if piece[2]:
-            at = next((at for at in range(len(stack) - 1, -1, -1) if stack[at][0] == name), None)
-            if at is not None:
-                if stack[-1][1] != (stack[at - 1][1] if at else 0):
-                    flush()
-                del stack[at:]
+        if opened > last:
+            # No tag ends from here on; only a comment may still begin.
+            comment = page.find("<!--", opened)
+            yield None, "", page[opened:] if comment < 0 else page[opened:comment]
+            return
+        tag = TAG.match(page, opened)
+        if not tag:
+            if page[opened + 1] in "!?":
+                at = page.find(">", opened) + 1
+            else:
+                yield None, "", "<"
+                at = opened + 1
             continue
-        names = " ".join("".join(found) for found in NAMED.findall(piece[4])) if piece[4] else ""
-        tokens[f"<{name} {names}>"] += 1
-        if name in VOID:
+        end = -1
+        if tag.end() >= unpaired:
+            end = ATTRIBUTES.match(page, tag.end()).end()
+            if not page.startswith(">", end):
+                unpaired, end = end, -1
+        if end < 0:
+            end = page.find(">", tag.end())
+        name, at = tag[2].lower(), end + 1
+        if name in UNSHOWN and not tag[1]:
+            closing = UNSHOWN[name].search(page, at)
+            if not closing:
+                return
+            at = closing.end()
             continue
-        if name in BLOCKS and stack and (stack[-1][0] == name or any(opened == "p" for opened, *_ in stack)):
-            _close_implied(stack, name)
-        side, main = stack[-1][1:] if stack else (0, None)
-        named = bool(names and name not in NEVER_ASIDE and SIDE_NAMES.search(names))
-        if name in SIDE_TAGS or named or (name == "header" and main is None):
-            flush()
-            sides.append((side, name == "form" or (name not in SIDE_TAGS and name != "header"), name == "form"))
-            side = len(sides) - 1
-        if name in MAIN_TAGS:
-            main = side
-        elif name == "h1":
-            titled.add(side)
-        if not piece[4].endswith("/"):
-            stack.append((name, side, main))
-    flush()
-    kept = _around_article(blocks, sides, titled)
-    return [(block, main is not None) for block, side, main in blocks if side in kept], tokens
+        yield name, tag[1], page[tag.end():end]
+
+
+class Page:
+    """What one page holds: its blocks outside side elements, its tokens and its hashes."""
+
+    def __init__(self, page: str):
+        #: Text, side element, side element of its article, and path of each block.
+        self._blocks: list[tuple[str, int, int | None, int]] = []
+        # Open elements: name, the side element they lie in (0: none), the one that their article lies in, path.
+        self._stack: list[tuple[str, int, int | None, int]] = []
+        self._open: Counter = Counter()
+        self._text: list[str] = []
+        sides: list[tuple[int, bool, bool]] = [(0, True, False)]  # parent, may be a wrapper, is a form
+        titled: set[int] = set()
+        layout: set[str] = set()
+        for name, closing, attributes in pieces(page):
+            if name is None:
+                self._text.append(attributes)
+                continue
+            if name in BLOCKS:
+                self._flush()
+            elif name == "br":
+                self._text.append(" ")
+            if closing:
+                self._close(name)
+                continue
+            if name in VOID:
+                continue
+            names = " ".join("".join(found) for found in NAMED.findall(attributes)) if attributes else ""
+            if name in BLOCKS and self._stack and (self._stack[-1][0] == name or self._open["p"]):
+                self._close_implied(name)
+            _, side, main, path = self._stack[-1] if self._stack else ("", 0, None, PAGE)
+            if name in BLOCKS:
+                role = f"<{name} {DIGITS.sub('', names)}>" if names else f"<{name} >"
+                path = crc32(role.encode("utf-8", "replace"), path)
+                if name in LAYOUT:
+                    layout.add(role)
+            named = bool(names and name not in NEVER_ASIDE and SIDE_NAMES.search(names))
+            if name in SIDE_TAGS or named or (name == "header" and main is None):
+                self._flush()
+                sides.append((side, name == "form" or (name not in SIDE_TAGS and name != "header"), name == "form"))
+                side = len(sides) - 1
+            if name in MAIN_TAGS:
+                main = side
+            elif name == "h1":
+                titled.add(side)
+            if not attributes.endswith("/"):
+                self._stack.append((name, side, main, path))
+                self._open[name] += 1
+        self._flush()
+        kept = _around_article([block[:3] for block in self._blocks], sides, titled)
+        #: Each block with the token that a template may hold; None in what the page marks as its article.
+        self.blocks = [(text, None if main is not None else _hash(f"{path} {text}"))
+                       for text, side, main, path in self._blocks if side in kept]
+        texts = Counter((token, path) for (_, token), path in zip(
+            self.blocks, (path for _, side, _, path in self._blocks if side in kept), strict=True) if token is not None)
+        held: Counter = Counter()
+        for (_, path), n in texts.items():
+            held[path] += n
+        #: Token, path and count of the page itself, of its open texts and of the elements that hold them.
+        self.tokens = [(PAGE, None, 1), *((_hash(f"{path}"), None, n) for path, n in held.items()),
+                       *((token, _hash(f"{path}"), n) for (token, path), n in texts.items())]
+        self.content = _hash("\n".join(block[0] for block in self._blocks))
+        self.design = _hash("".join(sorted(layout)))
+
+    def _flush(self) -> None:
+        """End the block that the texts since the last one make up."""
+        if not self._text:
+            return
+        block = " ".join(html.unescape("".join(self._text)).split())
+        self._text.clear()
+        if block:
+            self._blocks.append((block, *(self._stack[-1][1:] if self._stack else (0, None, PAGE))))
+
+    def _cut(self, at: int) -> None:
+        self._open.subtract(opened[0] for opened in self._stack[at:])
+        del self._stack[at:]
+
+    def _close(self, name: str) -> None:
+        if not self._open[name]:
+            return
+        at = next(at for at in range(len(self._stack) - 1, -1, -1) if self._stack[at][0] == name)
+        if self._stack[-1][1] != (self._stack[at - 1][1] if at else 0):
+            self._flush()
+        self._cut(at)
+
+    def _close_implied(self, name: str) -> None:
+        """Close a paragraph before any block, and an item before the next of its kind."""
+        for at in range(len(self._stack) - 1, -1, -1):
+            opened = self._stack[at][0]
+            if opened == "p" or (opened == name and name in CLOSED_BY_NEXT):
+                self._cut(at)
+                return
+            if opened in BLOCKS:
+                return
+
+
+def _hash(value: str) -> int:
+    return int.from_bytes(blake2b(value.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def _around_article(blocks: list[tuple[str, int, int | None]], sides: list[tuple[int, bool, bool]],
@@ -158,82 +259,68 @@ def _around_article(blocks: list[tuple[str, int, int | None]], sides: list[tuple
     return kept
 
 
-def _close_implied(stack: list[tuple[str, int, int | None]], name: str) -> None:
-    """Close a paragraph before any block, and an item before the next of its kind."""
-    for at in range(len(stack) - 1, -1, -1):
-        opened = stack[at][0]
-        if opened == "p" or (opened == name and name in CLOSED_BY_NEXT):
-            del stack[at:]
-            return
-        if opened in BLOCKS:
-            return
-
-
-def _hash(value: object) -> int:
-    return int.from_bytes(blake2b(repr(value).encode(), digest_size=8).digest(), "big", signed=True)
-
-
-def content_hash(tokens: Counter) -> int:
-    """Equal for pages with the same tags and text blocks."""
-    return _hash(list(tokens.items()))
-
-
-def design_hash(tokens: Counter) -> int:
-    """Equal for pages with the same layout elements, whatever numbers their names hold."""
-    return _hash(sorted({re.sub(r"\d+", "", token) for token in tokens if LAYOUT.fullmatch(token)}))
-
-
 def host_of(url: str) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\w+://([^/?#]*)", 1)), F.lit(""))
 
 
 def template_texts(parsed: DataFrame) -> DataFrame:
-    """Per host the text blocks of its templates, as hashes with their design."""
-    kind = (F.when(F.col("token") == PAGE, PAGE_KIND).when(F.startswith("token", F.lit("<")), TAG_KIND)
-            .otherwise(TEXT_KIND))
-    tokens = (parsed.select("host", "design", "content", F.explode(F.map_concat("tokens", F.create_map(F.lit(PAGE), F.lit(1))))
-                            .alias("token", "n"))
-              .groupBy("host", "design", "content", F.xxhash64("token").alias("token"))
-              .agg(F.max("n").alias("n"), F.max(kind).alias("kind")))
-    vectors = (tokens.withColumn("design", F.explode(F.array("design", F.lit(ANY_DESIGN).cast("bigint"))))
-               .groupBy("host", "design", "token")
-               .agg(F.count(F.lit(1)).alias("pages"), F.max("kind").alias("kind"),
+    """For each host and design the text tokens of their templates."""
+    every = F.lit(None)
+    distinct = parsed.groupBy("host", "design", "content").agg(F.first("tokens").alias("tokens"))
+    tokens = (distinct.select("host", "design", "content", F.inline("tokens"))
+              .select("content", "token", "path", "n", F.explode(F.array(
+                  F.struct(F.col("host"), every.cast("bigint").alias("design")), F.struct("host", "design"),
+                  F.struct(every.cast("string").alias("host"), F.col("design")))).alias("group")))
+    vectors = (tokens.groupBy("group", "token", "path")
+               .agg(F.count(F.lit(1)).alias("pages"), F.sum("n").alias("n"),
                     F.sum(F.col("n") * F.pmod("content", F.lit(2147483647))).alias("vector"))
-               .where(F.col("pages") >= COVERED * FEWEST))
-    classes = (vectors.groupBy("host", "design", "pages", "vector")
-               .agg(F.max("kind").alias("kind"), F.max(F.col("kind") == TAG_KIND).alias("has_tag"),
-                    F.collect_set(F.when(F.col("kind") == TEXT_KIND, F.col("token"))).alias("texts")))
-    hosts = classes.where(F.col("kind") == PAGE_KIND).select("host", "design", F.col("pages").alias("all_pages"))
-    return (classes.where(F.col("has_tag") & (F.size("texts") > 0)).join(hosts, ["host", "design"])
-            .where((F.col("all_pages") >= FEWEST) & (F.col("pages") >= COVERED * F.col("all_pages")))
-            .select("host", F.transform("texts", lambda text: F.xxhash64("design", text)).alias("texts"))
-            .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template")))
+               .where(F.col("pages") >= FEWEST))
+    elements = vectors.where(F.col("path").isNull())
+    all_pages = elements.where(F.col("token") == PAGE).select("group", F.col("pages").alias("all_pages"))
+    # A class with an element in it, covering most pages, is valid; its texts then have to fill their element.
+    classes = (elements.select("group", "pages", "vector").distinct().join(all_pages, "group")
+               .where(F.col("pages") >= COVERED * F.col("all_pages")).drop("all_pages"))
+    texts = vectors.where(F.col("path").isNotNull()).join(classes, ["group", "pages", "vector"])
+    holders = elements.select("group", F.col("token").alias("path"), F.col("n").alias("held"))
+    nested = (texts.groupBy("group", "path").agg(F.sum("n").alias("n"), F.collect_set("token").alias("texts"))
+              .join(holders, ["group", "path"]).where(F.col("n") >= NESTED * F.col("held"))
+              .groupBy("group").agg(F.flatten(F.collect_list("texts")).alias("texts")).select("group.*", "texts"))
+
+    def of_group(host: bool, design: bool, name: str) -> DataFrame:
+        keys = [key for key, given in (("host", host), ("design", design)) if given]
+        return (nested.where((F.col("host").isNotNull() == host) & (F.col("design").isNotNull() == design))
+                .select(*keys, F.col("texts").alias(name)))
+
+    none = F.array().cast("array<bigint>")
+    return (distinct.select("host", "design").distinct()
+            .join(of_group(True, False, "by_host"), "host", "left")
+            .join(of_group(True, True, "by_both"), ["host", "design"], "left")
+            .join(of_group(False, True, "by_design"), "design", "left")
+            .select("host", "design", F.array_distinct(F.concat(*(
+                F.coalesce(name, none) for name in ("by_host", "by_both", "by_design")))).alias("template"))
+            .where(F.size("template") > 0))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url and the main ``text`` of each page (page_id, url, html)."""
     def parsed_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [parse(page) for page in texts_of(batch, "html")]
+        found = [Page(page) for page in texts_of(batch, "html")]
+        block = pa.struct([("text", pa.string()), ("token", pa.int64())])
+        token = pa.struct([("token", pa.int64()), ("path", pa.int64()), ("n", pa.int32())])
         return pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"),
-             pa.array([[{"text": text, "is_main": is_main} for text, is_main in blocks] for blocks, _ in found],
-                      pa.list_(pa.struct([("text", pa.string()), ("is_main", pa.bool_())]))),
-             pa.array([list(tokens.items()) for _, tokens in found], pa.map_(pa.string(), pa.int32())),
-             *(pa.array([hashed(tokens) for _, tokens in found], pa.int64()) for hashed in (content_hash, design_hash))],
+             pa.array([page.blocks for page in found], pa.list_(block)),
+             pa.array([page.tokens for page in found], pa.list_(token)),
+             pa.array([page.content for page in found], pa.int64()), pa.array([page.design for page in found], pa.int64())],
             names=["page_id", "url", "blocks", "tokens", "content", "design"])
 
     rows = pages.select(F.col("page_id").cast("bigint"), "url", "html")
     parsed = map_rows(rows, parsed_batch, PARSED).withColumn("host", host_of("url"))
     salt = F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int")
     templates = template_texts(parsed).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-
-    def in_template(block: Column, design: Column) -> Column:
-        return F.array_contains("template", F.xxhash64(design, F.xxhash64(block["text"])))
-
-    slots = F.filter("blocks", lambda block: block["is_main"] | ~(
-        in_template(block, F.lit(ANY_DESIGN).cast("bigint")) | in_template(block, F.col("design"))))
+    slots = F.filter("blocks", lambda block: block["token"].isNull() | ~F.array_contains("template", block["token"]))
     return (parsed.select("page_id", "url", "blocks", "host", "design", salt.alias("salt"))
-            .join(templates, ["host", "salt"], "left")
+            .join(templates, ["host", "design", "salt"], "left")
             .select("page_id", "url", F.array_join(
                 F.when(F.col("template").isNull(), F.col("blocks")).otherwise(slots)["text"], "\n\n").alias("text")))
 

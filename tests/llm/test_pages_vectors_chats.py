@@ -1,5 +1,7 @@
 """Page texts, vector search and chat formatting on small rows."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +43,35 @@ def test_each_design_of_a_host_has_its_template(spark):
     assert {r.page_id: r.text for r in got} == {n: f"{('Old', 'New')[n % 2]} {n}" for n in range(12)}
 
 
+def test_small_hosts_lose_their_notices_and_stories_keep_shared_paragraphs(spark):
+    page = ("<body><div class='story'><h1>Title {n}</h1><p>All stories say this</p><p>Story {n}</p><p>More {n}</p></div>"
+            "<div class='end'><p>Printed on paper</p><p>Made by hand</p></div></body>")
+    sizes = {"one": 1, "three": 3, "eight": 8}
+    rows = [(i, f"https://{host}.example/{i}", page.format(n=f"{host} {i}")) for host, n in sizes.items() for i in range(n)]
+    for hosts in (["three"], ["eight"], list(sizes)):
+        some = [row for row in rows if any(host in row[1] for host in hosts)]
+        got = html_extraction.extract(spark.createDataFrame(some, "page_id bigint, url string, html string")).collect()
+        expected = [(url, "Title {0}\n\nAll stories say this\n\nStory {0}\n\nMore {0}".format(f"{url[8:].split('.')[0]} {i}"))
+                    for i, url, _ in some]
+        assert sorted((r.url, r.text) for r in got) == sorted(expected)
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '", "<a \"'", "<!", "<", "<script ", "<div>", "<b><p>", "</b><i>", "<a \"><b '>", "<!-- "])
+def test_malformed_pages_take_linear_time(part):
+    started = time.process_time()
+    html_extraction.Page(part * (1_000_000 // len(part)))
+    html_extraction.Page(part * (500_000 // len(part)) + ">")
+    assert time.process_time() - started < 20  # quadratic time would be hours
+
+
+@pytest.mark.parametrize("page, texts", [
+    ("a < b <p>c <d", ["a < b", "c <d"]), ("<p title='a > b'>x</p>", ["x"]), ("<p title='a>x</p><p>y", ["x", "y"]),
+    ("x<!-- <p>y", ["x"]), ("x<!-- a > b -->y", ["xy"]), ("<p>x<SCRIPT a='>'>y</p></Script >z", ["xz"]),
+    ("<!DOCTYPE html><?php?>x<style>y", ["x"]), ("\ud800<p class='\ud800'>x", ["\ud800", "x"])])
+def test_malformed_pages_keep_their_text(page, texts):
+    assert [text for text, _ in html_extraction.Page(page).blocks] == texts
+
+
 @pytest.mark.parametrize("page", [
     '<body class="right-sidebar"><p>Long story</p></body>',
     '<div class="content with-sidebar"><p>Long story</p></div>',
@@ -51,7 +82,7 @@ def test_each_design_of_a_host_has_its_template(spark):
     'Long story<span class="ad">Buy now</span>',
     '<p>Long story</p><form>Name <input></form><div class="comments">More words than the story has</div>'])
 def test_wrappers_around_the_article_stay(page):
-    texts = [text for text, _ in html_extraction.parse(page)[0]]
+    texts = [text for text, _ in html_extraction.Page(page).blocks]
     assert texts in (["Long story"], ["Long story", "by"])
 
 
