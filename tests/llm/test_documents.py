@@ -252,6 +252,28 @@ def test_mix_comes_near_its_targets(spark, docs, empty):
     assert source_mixing.mixed_documents(empty).count() == 0
 
 
+def test_every_shard_keeps_its_quota(spark):
+    random = np.random.default_rng(4)
+    rows = [(i, "s", i % 5, int(random.integers(1, 60)), 6400) for i in range(1500)]
+    placed = (spark.createDataFrame(rows, "doc_id int, source_key string, _shard int, size int, _more bigint")
+              .withColumn("_order", F.xxhash64("doc_id")))
+    quotas = source_mixing.shard_quotas(placed, block=32)
+    found = {r._shard: r for r in quotas.collect()}
+    assert [found[shard].quota for shard in range(5)] == highest_quotients([float(found[s].words) for s in range(5)], 200)
+    chosen = source_mixing.chosen_in_shards(placed, quotas, block=32)
+    taken = (placed.join(chosen, ["source_key", "_shard"])
+             .where("_order <= _upto or array_contains(_fillers, _order)").groupBy("_shard").agg(F.sum("size").alias("n")).collect())
+    assert len(taken) == 5 and all(abs(r.n - 32 * found[r._shard].quota) <= 2 for r in taken)
+
+
+def test_many_shards_and_repeated_rows_reach_the_target(spark):
+    rows = [(i // 3, "ab"[i % 7 == 0], 3 + i // 3 % 50) for i in range(6000)]
+    sized = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
+    got = source_mixing.mix_sources(sized, shard_words=64).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target"), F.count("*").alias("n")).collect()
+    assert sum(r.n for r in got) == 6000 and all(abs(r.taken - r.target) <= 0.01 * r.target for r in got)
+
+
 def test_mixed_texts_hold_the_words_taken(docs):
     sizes = docs.select("doc_id", "source", source_mixing.word_count(docs.text).alias("size"))
     taken = sum(r.taken for r in source_mixing.mix_sources(sizes).collect())
