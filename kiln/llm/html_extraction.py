@@ -205,7 +205,8 @@ class Page:
             self._blocks.append((block, *(self._stack[-1][1:] if self._stack else (0, None, PAGE))))
 
     def _cut(self, at: int) -> None:
-        self._open.subtract(opened[0] for opened in self._stack[at:])
+        for opened in self._stack[at:]:
+            self._open[opened[0]] -= 1
         del self._stack[at:]
 
     def _close(self, name: str) -> None:
@@ -266,7 +267,7 @@ def host_of(url: str) -> Column:
 def template_texts(parsed: DataFrame) -> DataFrame:
     """For each host and design the text tokens of their templates."""
     every = F.lit(None)
-    distinct = parsed.groupBy("host", "design", "content").agg(F.first("tokens").alias("tokens"))
+    distinct = parsed.groupBy("host", "design", "content").agg(F.first("tokens").alias("tokens")).checkpoint()
     tokens = (distinct.select("host", "design", "content", F.inline("tokens"))
               .select("content", "token", "path", "n", F.explode(F.array(
                   F.struct(F.col("host"), every.cast("bigint").alias("design")), F.struct("host", "design"),
