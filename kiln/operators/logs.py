@@ -201,6 +201,23 @@ def visits(lines: DataFrame, pause: int = 1800) -> DataFrame:
         "ip", F.col("entry.ts").alias("started_at"), "ended_at", "hits", F.col("entry.url").alias("entry_url"))
 
 
+def page_moves(lines: DataFrame, pause: int = 1800) -> DataFrame:
+    """``url, next_url, moves``: how often clients requested one URL right after another.
+
+    A move takes ``pause`` seconds at most. Hits are ordered within time slots of that
+    length, each with the next slot's first hit at its end, so that the busiest
+    client is spread over as many tasks as it has slots.
+    """
+    seen = (hits(lines, "ip", "ts", "url").where(F.col("ts").isNotNull())
+            .select("ip", F.floor(F.unix_seconds("ts") / pause).alias("slot"), "ts", "url", F.lit(True).alias("starts")))
+    firsts = seen.groupBy("ip", "slot").agg(F.min(F.struct("ts", "url")).alias("hit")).select(
+        "ip", (F.col("slot") - 1).alias("slot"), "hit.ts", "hit.url", F.lit(False).alias("starts"))
+    by_time = Window.partitionBy("ip", "slot").orderBy("ts", "url")
+    followed = seen.unionByName(firsts).withColumn("next", F.lead(F.struct("ts", "url")).over(by_time))
+    moved = followed.where(F.col("starts") & (F.unix_seconds("next.ts") - F.unix_seconds("ts") <= pause))
+    return moved.groupBy("url", F.col("next.url").alias("next_url")).agg(F.count(F.lit(1)).alias("moves"))
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """``line, copies, files`` for raw lines present in more than one row."""
     return (lines.groupBy("line")

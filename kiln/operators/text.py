@@ -72,6 +72,19 @@ def search(postings: DataFrame, n_files: Column, words: tuple[str, ...]) -> Data
                                             F.sum(F.col("cnt") * F.col("_weight")).alias("score"))
 
 
+def keywords(counts: DataFrame, n_files: Column, k: int = 10) -> DataFrame:
+    """``file_path, word, rank, score``: the ``k`` words of each file that tell it apart best.
+
+    ``counts`` are rows of ``word_file_counts`` over ``n_files`` files, with ``holders``,
+    the number of files that hold the word. Scores that agree in six decimals are
+    ties, and go by word.
+    """
+    scored = counts.withColumn("score", F.col("cnt") * F.ln(n_files / F.col("holders")))
+    best = Window.partitionBy("file_path").orderBy(F.round("score", 6).desc(), "word")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("file_path", "word", "rank", "score"))
+
+
 def word_positions(files: DataFrame) -> DataFrame:
     """``word, file_path, word_no, line_no`` of every token, both counted from 1 through its file."""
     in_lines = F.transform(lines_of("content"), lambda line, number: F.transform(

@@ -11,19 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.functions.cellbytes import text_value
+from kiln.functions.cellbytes import bytes_int, text_value
 from kiln.operators import cells as C
+from kiln.operators.cell_history import periods
 from kiln.operators.pairs import good_people, lines_named
 from kiln.session import read_written, workspace
 from kiln.sinks.cell_store import CellStore
+from kiln.sinks.entry_index import remove_stale
 from kiln.sinks.sorted_cells import read_sorted_cells, write_sorted_cells
 from kiln.sinks.value_index import search_values, write_value_index
-from kiln.sinks.versions import new_version
+from kiln.sinks.versions import new_version, read_newest, write_version
 from kiln.sources.tables import read_table
 
 PEOPLE, T1, TEACHER = "people", "t1", "staff:teacher"
 CELL_OUT = ("row_key", "family", "qualifier", "ts", "value")
 PUT_TS = 1775001600000
+PERSON = {"name": ("info", "name", text_value), "age": ("info", "age", text_value), "money": ("info", "money", bytes_int)}
+HISTORY = "row_key string, valid_from bigint, valid_to bigint, name string, age string, money int"
 
 
 def changes(spark: SparkSession, root: str, table: str | None = None,
@@ -101,6 +105,16 @@ def people_changes_between(spark: SparkSession, root: str, since: int = 17735328
     return C.changes_between(changes(spark, root, PEOPLE), families(spark, root), since, until).drop("table_name")
 
 
+def people_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole history job: one row per period in which a person's name, age and money stayed the same.
+
+    Written to the folder ``out`` in place of an earlier output; without one to a new folder.
+    """
+    out = out or workspace(spark, "people_history")
+    write_version(periods(changes(spark, root, PEOPLE), families(spark, root), PERSON), out)
+    return read_newest(spark, out, HISTORY)
+
+
 def get_rows(spark: SparkSession, root: str,
              keys: tuple[str, ...] = ("row1", "row23", "row100", "nope")) -> DataFrame:
     return latest(spark, root, PEOPLE, C.key_in(list(keys))).select(*CELL_OUT)
@@ -199,6 +213,15 @@ def secondary_index(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def repair_age_index(spark: SparkSession, root: str, index: str) -> DataFrame:
+    """Take stale entries out of the age index in the folder ``index``: ``index_key, row_key, current_age``.
+
+    An entry is stale if its person has another age now, or none. The index is one that
+    ``kiln.sinks.entry_index`` wrote; readers switch to the repaired one when it is complete.
+    """
+    return remove_stale(spark, index, _age_index(spark, root)).withColumnRenamed("current_key", "current_age")
+
+
 def secondary_index_latest(spark: SparkSession, root: str) -> DataFrame:
     return C.latest_writer(_age_index(spark, root))
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import text as T
+from kiln.operators.grouping import with_group_total
 from kiln.session import read_written, workspace
 from kiln.sinks.counter import CounterTable, new_counter, publish
 from kiln.sinks.text import read_key_counts, write_by_initial, write_text
+from kiln.sinks.versions import read_newest, write_version
 from kiln.sources import files as source_files
 from kiln.sources.tables import read_table
 
@@ -114,6 +116,17 @@ def search_files(spark: SparkSession, root: str, words: tuple[str, ...] = ("stra
     return T.search(postings, spark.read.schema("n bigint").parquet(f"{index}/files").scalar(), words)
 
 
+def file_keywords(spark: SparkSession, root: str, k: int = 10, out: str | None = None) -> DataFrame:
+    """Whole keyword job: the ``k`` words of every file that tell it apart best from the others.
+
+    Written to the folder ``out`` in place of an earlier output; without one to a new folder.
+    """
+    files, out = corpus(spark, root), out or workspace(spark, "file_keywords")
+    counts = with_group_total(T.word_file_counts(files), "word", F.count(F.lit(1)), "holders", workspace(spark, "word_holders"))
+    write_version(T.keywords(counts, files.agg(F.count(F.lit(1))).scalar(), k), out)
+    return read_newest(spark, out, "file_path string, word string, rank int, score double")
+
+
 def write_phrase_index(files: DataFrame, out: str) -> None:
     """Write every word's places in ``files``, in order of words, to the new folder ``out``."""
     order = ("word", "file_path", "word_no")
@@ -224,6 +237,10 @@ SEARCH_FILES_SQL = (
     "SELECT file_path, count(*)::INTEGER AS matched, sum(cnt * ln((SELECT count(*) FROM text_files) / n_files)) AS score "
     f"FROM (SELECT *, count(*) OVER (PARTITION BY word) AS n_files FROM ({WORD_FILE_COUNTS_SQL}) "
     "WHERE word IN ('stra\u00dfe', 'e-mail', '9am')) GROUP BY file_path")
+FILE_KEYWORDS_SQL = (
+    "SELECT file_path, word, rank::INTEGER AS rank, score FROM (SELECT *, row_number() OVER (PARTITION BY file_path "
+    "ORDER BY round(score, 6) DESC, word) AS rank FROM (SELECT file_path, word, cnt * ln((SELECT count(*) FROM text_files) "
+    f"/ count(*) OVER (PARTITION BY word)) AS score FROM ({WORD_FILE_COUNTS_SQL}))) WHERE rank <= 10")
 TOP_WORDS_SQL = (f"SELECT word, cnt, rank::INTEGER AS rank FROM (SELECT word, cnt, row_number() "
                  f"OVER (ORDER BY cnt DESC, word) AS rank FROM ({WORD_COUNT_SQL})) WHERE rank <= 100")
 FILE_LINE_COUNTS_SQL = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.logs import LOG_PATTERN, utc_date
 from kiln.operators import logs as L
+from kiln.operators.grouping import with_group_total
 from kiln.session import exists, read_written, workspace, write_marker
 from kiln.sinks.counter import CounterTable, new_counter, publish, publish_runs
 from kiln.sinks.text import write_sorted_text
@@ -20,6 +21,7 @@ RECORD_COLS = ("ip", "date", "status", "method", "url")
 RECORDS = "ip string, date string, status int, method string, url string"
 DAY_RECORDS = f"{RECORDS}, ts timestamp, day date"
 VISITS = "ip string, started_at timestamp, ended_at timestamp, hits bigint, entry_url string"
+FLOW = "url string, next_url string, moves bigint, share double"
 LINE_COUNTS = "log_file string, lines bigint, repeats bigint, unparsed bigint, bad_status bigint, loaded bigint"
 LOADED = f"line string, {RECORDS}, ts timestamp, batch date"
 
@@ -227,6 +229,17 @@ def client_visits(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return read_newest(spark, out, VISITS)
 
 
+def page_flow(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole clickstream job: which page clients request next after each page, how often and in what share.
+
+    Written like ``client_visits``.
+    """
+    out = out or workspace(spark, "page_flow")
+    flow = with_group_total(L.page_moves(log_lines(spark, root)), "url", F.sum("moves"), "from_url", workspace(spark, "page_moves"))
+    write_version(flow.select("url", "next_url", "moves", (F.col("moves") / F.col("from_url")).alias("share")), out)
+    return read_newest(spark, out, FLOW)
+
+
 def publish_daily_line_counts(spark: SparkSession, root: str, counter: CounterTable | None = None,
                               counter_id: str = "log_lines") -> DataFrame:
     """Add each day's shipped lines to ``counter``, once per day (UTC date of arrival).
@@ -309,6 +322,10 @@ CLIENT_VISITS_SQL = (
     "AS entry_url FROM (SELECT *, sum(fresh) OVER (PARTITION BY ip ORDER BY ts, line) AS visit FROM (SELECT *, "
     "CASE WHEN epoch(ts) - epoch(lag(ts) OVER (PARTITION BY ip ORDER BY ts, line)) <= 1800 THEN 0 ELSE 1 END AS fresh "
     f"FROM ({_HITS}) WHERE ts IS NOT NULL)) GROUP BY ip, visit")
+PAGE_FLOW_SQL = (
+    "SELECT url, next_url, count(*)::BIGINT AS moves, count(*) / sum(count(*)) OVER (PARTITION BY url) AS share FROM (SELECT url, ts, "
+    f"lead(url) OVER by_time AS next_url, lead(ts) OVER by_time AS next_ts FROM ({_HITS}) WHERE ts IS NOT NULL "
+    "WINDOW by_time AS (PARTITION BY ip ORDER BY ts, url)) WHERE epoch(next_ts) - epoch(ts) <= 1800 GROUP BY url, next_url")
 DAILY_LINE_COUNTS_SQL = (
     "SELECT run_id, lines, sum(lines) OVER (ORDER BY run_id)::BIGINT AS total FROM (SELECT "
     "strftime(received_at::DATE, '%Y-%m-%d') AS run_id, count(*)::BIGINT AS lines FROM access_log_lines GROUP BY 1)")

@@ -52,6 +52,8 @@ CASES = {
     "late_log_lines": (logs.late_log_lines, logs.LATE_LOG_LINES_SQL),
     "client_visits": (logs.client_visits, logs.CLIENT_VISITS_SQL),
     "publish_daily_line_counts": (logs.publish_daily_line_counts, logs.DAILY_LINE_COUNTS_SQL),
+    "page_flow": (logs.page_flow, logs.PAGE_FLOW_SQL),
+    "file_keywords": (corpus.file_keywords, corpus.FILE_KEYWORDS_SQL),
     "search_files": (corpus.search_files, corpus.SEARCH_FILES_SQL),
     "sql_count": (logs.sql_count, logs.SQL_COUNT_SQL),
     "parse_pair_lines": (pairs.parse_pair_lines, pairs.PARSE_PAIR_LINES_SQL),
