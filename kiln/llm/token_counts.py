@@ -3,7 +3,9 @@
 The texts' words are laid out as ragged numpy arrays of symbols. Each round
 finds the lowest-ranked pair of neighbours in every word and merges it in all
 words at once, until no word has a pair left; the symbols that survive are the
-tokens. Counts of words seen before are remembered by each worker.
+tokens. Long words, such as texts without spaces, are first cut where no merge can
+reach across, so that their parts go through the rounds side by side. Counts of
+words seen before are remembered by each worker.
 
 A null text counts as empty: no bytes and no tokens.
 """
@@ -25,6 +27,8 @@ from kiln.sources.tables import read_table
 SPACE = "▁"
 SPACED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 NEVER = np.int64(1 << 40)
+#: Words with more letters than this are cut into parts; shorter ones need few rounds anyway.
+LONG_WORD = 64
 
 
 class PairMerger:
@@ -37,6 +41,7 @@ class PairMerger:
         usable = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i)
                                                  or model.is_byte(i) or model.is_unused(i))]
         self.ids = {model.id_to_piece(i): i for i in usable}
+        self.longest = max(map(len, self.ids))
         self.size = size
         self.has_bytes = any(map(model.is_byte, range(size)))
         score = np.full(size, -np.inf)
@@ -45,6 +50,7 @@ class PairMerger:
         pairs = {(self.ids[piece[:cut]], self.ids[piece[cut:]]): whole
                  for piece, whole in self.ids.items() for cut in range(1, len(piece))
                  if piece[:cut] in self.ids and piece[cut:] in self.ids}
+        self.pairs, self.last = pairs, self.rank[usable].max()
         left, right = np.array(list(pairs), np.int64).T
         into = np.array(list(pairs.values()), np.int64)
         order = np.argsort(left * size + right)
@@ -63,8 +69,47 @@ class PairMerger:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.into[at], -1)
 
+    def parts(self, word: str) -> list[str]:
+        """The word cut wherever no piece of the vocabulary that it holds reaches across."""
+        found, start, reach = [], 0, 1
+        for at in range(len(word)):
+            if at == reach:
+                found.append(word[start:at])
+                start, reach = at, at + 1
+            for end in range(min(at + self.longest, len(word)), reach, -1):
+                if word[at:end] in self.ids:
+                    reach = end
+                    break
+        return [*found, word[start:]]
+
+    def from_left(self, symbols: list[int]) -> list[int]:
+        """Merge a word whose best pair has the last rank of all, which long runs of spaces share.
+
+        Such pairs merge from the left, but for one made on the way that ranks before them.
+        """
+        merged, waiting = [], symbols[::-1]
+        while waiting:
+            merged.append(waiting.pop())
+            while True:
+                before = self.pairs.get(tuple(merged[-2:]))
+                after = self.pairs.get((merged[-1], waiting[-1])) if waiting else None
+                if after is not None and (before is None or self.rank[after] < self.rank[before]):
+                    merged[-1] = after
+                    waiting.pop()
+                elif before is not None:
+                    merged[-2:] = [before]
+                else:
+                    break
+        return merged
+
     def count(self, words: list[str]) -> np.ndarray:
         """How many symbols of each word survive all merges. Words must not be empty."""
+        cut = [self.parts(word) if len(word) > LONG_WORD else [word] for word in words]
+        surviving = self.survivors([part for parts in cut for part in parts])
+        return np.add.reduceat(surviving, np.cumsum([0, *map(len, cut)])[:-1])
+
+    def survivors(self, words: list[str]) -> np.ndarray:
+        """``count`` for words that are merged as they are."""
         letters = "".join(words)
         flat = {c: self.ids.get(c, self.size + (len(c.encode()) if self.has_bytes else 1)) for c in set(letters)}
         symbol = np.fromiter(map(flat.__getitem__, letters), np.int64, len(letters))
@@ -81,9 +126,12 @@ class PairMerger:
             rank = np.where(into >= 0, self.rank[into], NEVER)
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(word))))
-            done = lowest == NEVER
+            done = lowest >= self.last
             if done.any():
-                np.add.at(surviving, word[done], np.maximum(symbol[done] - self.size, 1))
+                ended, late = lowest == NEVER, lowest == self.last
+                np.add.at(surviving, word[ended], np.maximum(symbol[ended] - self.size, 1))
+                for rest in np.split(np.flatnonzero(late), np.flatnonzero(np.diff(word[late])) + 1) if late.any() else []:
+                    surviving[word[rest[0]]] += sum(max(s - self.size, 1) for s in self.from_left(symbol[rest].tolist()))
                 symbol, word, into, rank, lowest = (x[~done] for x in (symbol, word, into, rank, lowest))
                 if not len(symbol):
                     break

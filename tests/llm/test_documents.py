@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -87,6 +88,18 @@ def test_overlapping_and_nested_merges():
     assert token_counts.pair_merger("piece_bpe_32k.model").count_texts(texts) == list(map(len, model.encode(texts)))
 
 
+def test_long_words_and_runs_of_spaces():
+    import sentencepiece
+    model, random = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model")), np.random.default_rng(7)
+    letters = ["".join(random.choice(list(signs), 100_000)) for signs in ("abcdefghijklmnopqrstuvwxyz", "etaoinsr", "aB3+/")]
+    spaces = ["".join(random.choice(["  ", "         ", "a", "th", "\t", "\n"], 90)) for _ in range(200)]
+    texts = [*letters, " " * 50_000 + "x", "x" + " " * 50_000, *spaces]
+    started = time.monotonic()
+    got = token_counts.PairMerger(tokenizer_path("piece_bpe_32k.model")).count_texts(texts)
+    assert time.monotonic() - started < 60  # one round for each merge would take minutes
+    assert got == list(map(len, model.encode(texts)))
+
+
 def brute_components(texts, words, percent):
     sets = []
     for text in texts:
