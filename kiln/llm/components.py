@@ -9,24 +9,24 @@ from pyspark.sql import functions as F
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for all nodes of ``edges`` (a, b).
 
-    Every round hangs each node's neighbours on the smallest of them, first the
-    larger neighbours and then the smaller ones, until every node hangs on its
-    component's smallest. This takes about as many rounds as the logarithm of
-    the longest path. Edges are checkpointed after each round, so that lost
-    executors cost one round.
+    Every round looks up the smallest neighbour of each node, and that one's own
+    smallest neighbour. The node and its other smaller neighbours are hung on the
+    latter, until every node hangs on its component's smallest. This takes about as
+    many rounds as the logarithm of the longest path. Each edge turns into one edge,
+    so they never grow in number. They are checkpointed after each round, so that
+    lost executors cost one round; the first round reads ``edges`` twice.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state, edges = None, edges.checkpoint()
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
-        larger = larger.union(least.where("least < a").select("a", "least")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        edges = (larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .union(least.select("a", "least")).distinct().checkpoint())
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
-            return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-                    .union(edges.select("b", "b").distinct()))
-        state = now
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    is_open = True
+    while is_open:
+        least = edges.groupBy("a").agg(F.min("b").alias("least"))
+        next_least = least.select(F.col("a").alias("least"), F.col("least").alias("next"))
+        hooks = least.join(next_least, "least", "left").select("a", "least", F.coalesce("next", "least").alias("next"))
+        is_least = F.col("b") == F.col("least")
+        edges = (edges.join(hooks, "a")
+                 .select(F.when(is_least, F.col("a")).otherwise(F.col("b")).alias("a"), F.col("next").alias("b"),
+                         (~is_least | (F.col("next") < F.col("least"))).alias("moved")).checkpoint())
+        is_open = not edges.where("moved").isEmpty()
+    ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("component")),
+                   F.struct(F.col("b").alias("node"), F.col("b").alias("component")))
+    return edges.select(F.inline(ends)).distinct()

@@ -306,7 +306,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                      "node bigint, ngrams array<bigint>").dropDuplicates(["node"]).checkpoint())
 
     first = linked(pairs, sets, percent).checkpoint()
-    labels = connected_components(first)
+    labels = connected_components(first).checkpoint()
     labelled = (lists.join(labels.withColumnRenamed("component", "label"), "node", "left")
                 .withColumn("label", F.coalesce("label", "node")))
     # Only lists that still hold several components can join any. Of two members in different
@@ -315,8 +315,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
              .agg(F.count(F.lit(1)).alias("components"), F.max_by("label", "count").alias("largest")).where("components > 1"))
     rest = (labelled.join(mixed, "list").withColumn("is_everywhere", F.col("label") != F.col("largest"))
             .drop("components", "largest").join(about, "node"))
-    second = linked(scan_lists(rest, percent), sets, percent)
-    groups = connected_components(first.union(second))
+    second = linked(scan_lists(rest, percent), sets, percent).checkpoint()
+    # Components stay as they are, each as one star, but for the few that these pairs tie together.
+    groups = labels if second.isEmpty() else connected_components(labels.toDF("a", "b").union(second))
 
     joined = (every.select("doc_id", "text_key", "size", "node").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
